@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,6 +30,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -57,7 +60,7 @@ def _key(row):
 def assert_same(df, root: str, sql: str, ordered: bool = False) -> None:
     got = spark_rows(df)
     want = rows_of(duck(root, sql))
-    assert list(df.columns) == [c for c in duck(root, sql + "\nLIMIT 0").columns]
+    assert list(df.columns) == [c for c in duck(root, "SELECT * FROM (" + sql + "\n) LIMIT 0").columns]
     if not ordered:
         got = sorted(got, key=_key)
         want = sorted(want, key=_key)
