@@ -49,7 +49,7 @@ def mid_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-row table set beside the scale folders")
     return path
