@@ -1,8 +1,9 @@
 """Size-checked broadcasting of small join sides.
 
 A side is broadcast only after counting that it has at most ``max_rows``
-rows; beyond that the caller's regular shuffle join is used. The check
-evaluates only the small side (typically an aggregate of a handful of rows).
+rows; beyond that the caller's regular shuffle join is used. The check runs
+a bounded count on the small side (typically an aggregate of a handful of
+rows); no row of it travels through the Spark driver.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` as a broadcast local table when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    head = df.limit(max_rows + 1).collect()
-    if len(head) > max_rows:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.limit(max_rows + 1).count() > max_rows:
         return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return F.broadcast(df)
