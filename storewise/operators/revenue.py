@@ -96,15 +96,15 @@ def order_value_outliers(enriched: DataFrame, sigmas: float = 3.0) -> DataFrame:
     category (which would put a whole category in one task).
     """
     valued = enriched.where(F.col("total_amount").isNotNull())
-    stats = valued.groupBy("category").agg(
+    stats = valued.groupBy(F.col("category").alias("_stats_category")).agg(
         F.avg("total_amount").alias("category_mean"), F.stddev_pop("total_amount").alias("category_sd")
     )
     small = broadcast_if_small(stats)
-    joined = valued.join(small, valued["category"].eqNullSafe(small["category"]), "inner")
+    joined = valued.join(small, F.col("category").eqNullSafe(F.col("_stats_category")), "inner")
     dev = F.col("total_amount") - F.col("category_mean")
     return joined.where((F.col("category_sd") > 0) & (F.abs(dev) > F.lit(sigmas) * F.col("category_sd"))).select(
         "order_id",
-        valued["category"],
+        "category",
         "total_amount",
         "category_mean",
         "category_sd",
