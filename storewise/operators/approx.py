@@ -1,6 +1,6 @@
 """Approximate answers with stated error bounds, and a reproducible stratified sample.
 
-Every estimate here is a mergeable sketch (HyperLogLog++, Greenwald-Khanna
+Every estimate here is a mergeable sketch (HyperLogLog, Greenwald-Khanna
 quantiles, frequent-items): each task builds a small sketch of its rows,
 only sketches cross the shuffle, and the memory per group is fixed whatever
 the data size. That is what makes them cheaper than the exact versions on
@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegerType, LongType, StringType
 
 from storewise.functions.expressions import nan_to_null
 from storewise.operators.orders import revenue_orders
 
-# Relative standard deviation of the HyperLogLog++ distinct counts. At 1%,
-# the 5% bound the profiles promise is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Log2 of the HyperLogLog sketch size. 2^14 slots give a relative standard
+# error near 0.8%, so a 5% bound is six standard errors away. The sketch is
+# one binary buffer per group, cheap to update and merge for many columns at once.
+DISTINCT_LG_K = 14
 
 # Greenwald-Khanna accuracy: the rank error is at most n / accuracy, here
 # 0.01% of a group, well inside a one-percent rank bound.
@@ -29,7 +30,19 @@ QUANTILE_ACCURACY = 10_000
 TOP_ITEMS_TRACKED = 65_536
 
 
-def approx_distinct_customers_monthly(enriched: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _sketchable(c: Column, data_type: DataType) -> Column:
+    """The column as a type the HyperLogLog sketch takes; other types by their exact text."""
+    if isinstance(data_type, (StringType, LongType, IntegerType)):
+        return c
+    return c.cast("string")
+
+
+def distinct_estimate(c: Column, data_type: DataType = StringType(), lg_k: int = DISTINCT_LG_K) -> Column:
+    """Estimated number of distinct non-null values of ``c``, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, data_type), lg_k)).cast("double")
+
+
+def approx_distinct_customers_monthly(enriched: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Exact revenue-order count and estimated distinct customers per known month."""
     return (
         revenue_orders(enriched)
@@ -37,7 +50,7 @@ def approx_distinct_customers_monthly(enriched: DataFrame, rsd: float = DISTINCT
         .groupBy("order_month")
         .agg(
             F.count(F.lit(1)).alias("revenue_orders"),
-            F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+            distinct_estimate(F.col("customer_id"), lg_k=lg_k).alias("approx_customers"),
         )
         .orderBy("order_month")
     )
@@ -100,11 +113,11 @@ def approx_top_products(
     )
 
 
-def approx_column_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_column_profile(df: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per column: exact rows and nulls (NaN counts as null), estimated distinct values.
 
     All columns are profiled by one aggregation over one scan; the
-    distinct estimates are HyperLogLog++ sketches, so no column's values are
+    distinct estimates are HyperLogLog sketches, so no column's values are
     shuffled.
     """
     exprs = [F.count(F.lit(1)).alias("_rows")]
@@ -112,14 +125,14 @@ def approx_column_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
         c = F.col(field.name)
         value = nan_to_null(c) if isinstance(field.dataType, (DoubleType, FloatType)) else c
         exprs.append(F.count_if(value.isNull()).alias(f"_n{i}"))
-        exprs.append(F.approx_count_distinct(value, rsd).alias(f"_d{i}"))
+        exprs.append(distinct_estimate(value, field.dataType, lg_k).alias(f"_d{i}"))
     wide = df.agg(*exprs)
     rows = [
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.col("_rows").alias("rows"),
             F.col(f"_n{i}").alias("null_count"),
-            F.col(f"_d{i}").cast("double").alias("approx_distinct"),
+            F.col(f"_d{i}").alias("approx_distinct"),
         )
         for i, field in enumerate(df.schema.fields)
     ]

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storewise.catalog import materialize
 from storewise.functions.expressions import money_sum
 from storewise.operators.approx import hash_uniform
 
@@ -39,16 +40,20 @@ def customer_rfm(enriched: DataFrame) -> DataFrame:
     order counts as the oldest possible (the table's full date span).
     """
     rev = enriched.where(F.col("is_revenue"))
-    span = rev.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    per_customer = materialize(
+        rev.groupBy("customer_id").agg(
+            F.min("order_date").alias("_first"),
+            F.max("order_date").alias("_last"),
+            F.count(F.lit(1)).alias("frequency"),
+            money_sum("total_amount").alias("monetary"),
+        ),
+        "customer_rfm",
+    )
+    span = per_customer.agg(F.min("_first").alias("lo"), F.max("_last").alias("hi")).first()
     if span["hi"] is None:
         newest, oldest = F.lit(None).cast("date"), F.lit(None).cast("date")
     else:
         newest, oldest = F.lit(span["hi"].date()), F.lit(span["lo"].date())
-    per_customer = rev.groupBy("customer_id").agg(
-        F.max("order_date").alias("_last"),
-        F.count(F.lit(1)).alias("frequency"),
-        money_sum("total_amount").alias("monetary"),
-    )
     recency = F.datediff(newest, F.coalesce(F.to_date("_last"), oldest))
     return per_customer.select(
         "customer_id", F.coalesce(recency, F.lit(0)).alias("recency_days"), "frequency", "monetary"
@@ -151,7 +156,7 @@ def return_risk(enriched: DataFrame, held_out: float = 0.2, seed: int = 11) -> R
     Trained on the train split of orders with a known status; every order,
     held-out ones and those without status included, gets ``return_risk``.
     """
-    data = risk_features(enriched, held_out, seed)
+    data = materialize(risk_features(enriched, held_out, seed), "return_risk_features")
     model = risk_pipeline().fit(data.where((F.col("split") == "train") & F.col("label").isNotNull()))
     scored = model.transform(data).select(
         "order_id",
