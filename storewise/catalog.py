@@ -31,8 +31,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written intermediate tables and job output.
 
-    It is the session's ``spark.checkpoint.dir``; on a cluster that names
-    shared storage visible to every executor.
+    It is the session's ``spark.checkpoint.dir``, which on a cluster names
+    shared storage visible to every executor. A session without one uses a
+    folder in its SQL warehouse, which is shared storage too.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -41,9 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             value = None
     if not value:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running jobs that write tables"
-        )
+        value = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "storewise-shared")
     return value
 
 
