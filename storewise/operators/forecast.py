@@ -167,12 +167,17 @@ def stock_demand_forecast(
     suggested quantity covers the lead time and ``cover_days`` more at the
     forecast rate. Pairs without any measurable use get no forecast.
     """
+    return _pair_demand(facts, weight, cover_days).drop("unit_cost")
+
+
+def _pair_demand(facts: DataFrame, weight: float, cover_days: int) -> DataFrame:
     days = pair_days(facts)
     latest = days.groupBy(*PAIR).agg(
         F.max("snapshot_day").alias("latest_date"),
         F.max_by("stock_quantity", "snapshot_day").alias("latest_stock"),
         F.max_by("reorder_point", "snapshot_day").alias("reorder_point"),
         F.max_by("lead_time_days", "snapshot_day").alias("lead_time_days"),
+        F.max_by("unit_cost", "snapshot_day").alias("unit_cost"),
     )
     uses = daily_use(days).groupBy(*PAIR).agg(
         F.sort_array(F.collect_list(F.struct("snapshot_day", "use"))).alias("_u")
@@ -196,4 +201,38 @@ def stock_demand_forecast(
             "reorder_now"
         ),
         F.when(rate > 0, F.ceil(rate * (F.col("lead_time_days") + cover_days))).cast("long").alias("suggested_units"),
+        "unit_cost",
+    )
+
+
+def reorder_plan(
+    facts: DataFrame, suppliers: DataFrame, horizon_days: int = 7, weight: float = 0.2, cover_days: int = 14
+) -> DataFrame:
+    """Purchase suggestions per supplier: what to order within ``horizon_days`` and its cost.
+
+    A pair is due when :func:`stock_demand_forecast` says reorder now or its
+    reorder date falls before the latest snapshot plus ``horizon_days``. Its
+    units are the forecast's suggestion; a pair below its reorder point with
+    no measurable use orders back up to that point. Units are priced at the
+    pair's unit cost on its latest day. Pairs are reduced per supplier id
+    before the dimension is joined; an id registered more than once lists
+    all its names, so its cost is counted once.
+    """
+    plan = _pair_demand(facts, weight, cover_days)
+    due = F.col("reorder_now") | (F.col("reorder_by") < F.date_add(F.col("latest_date"), horizon_days))
+    units = F.coalesce(
+        F.col("suggested_units"), F.greatest(F.col("reorder_point") - F.col("latest_stock"), F.lit(0)).cast("long")
+    )
+    lines = plan.where(due).select(
+        "supplier_id", "reorder_by", units.alias("units"), (units * F.col("unit_cost")).alias("line_cost")
+    )
+    per_supplier = lines.groupBy("supplier_id").agg(
+        F.count("*").alias("n_pairs"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        money_sum("line_cost").alias("cost"),
+        F.min("reorder_by").alias("earliest_reorder_by"),
+    )
+    names = suppliers.groupBy("supplier_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
+    return per_supplier.join(names, "supplier_id", "left").select(
+        "supplier_id", "names", "n_pairs", "units", "cost", "earliest_reorder_by"
     )

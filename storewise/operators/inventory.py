@@ -156,6 +156,32 @@ def supplier_lead_time_stats(facts: DataFrame) -> DataFrame:
     )
 
 
+def supplier_fill_rate(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Share of each supplier's pair-days with stock above zero, beside its score.
+
+    A pair-day is one (product, supplier, day) after :func:`pair_days`; its
+    stock is the lowest figure delivered for that day. Counts are reduced per
+    supplier id before the join, so the join sees one row per id. An id
+    registered more than once gets one row per registration (name, country
+    and score), each with the id's counts; ids missing from the dimension
+    keep their counts with no name or score.
+    """
+    counts = pair_days(facts).groupBy("supplier_id").agg(
+        F.count("*").alias("n_pair_days"),
+        F.count(F.when(F.col("stock_quantity") > 0, 1)).alias("n_in_stock_days"),
+    )
+    dim = suppliers.select("supplier_id", "name", "country", "reliability_score")
+    return counts.join(dim, "supplier_id", "left").select(
+        "supplier_id",
+        "name",
+        "country",
+        "reliability_score",
+        "n_pair_days",
+        "n_in_stock_days",
+        (F.col("n_in_stock_days") / F.col("n_pair_days")).alias("fill_rate"),
+    )
+
+
 # Reasons a snapshot row fails validation, in the order they are tested.
 INVENTORY_REASONS = (
     "missing_product",

@@ -31,6 +31,10 @@ def stock_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.stock_demand_forecast(read_table(spark, root, "fact_inventory"))
 
 
+def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.reorder_plan(read_table(spark, root, "fact_inventory"), read_table(spark, root, "dim_suppliers"))
+
+
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
     segments, _ = models.customer_segments(_enriched(spark, root))
     return segments

@@ -99,6 +99,11 @@ def supplier_lead_time_stats(spark: SparkSession, root: str) -> DataFrame:
     return inv.supplier_lead_time_stats(star(spark, root).fact_inventory)
 
 
+def supplier_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return inv.supplier_fill_rate(s.fact_inventory, s.dim_suppliers)
+
+
 def inventory_quarantine(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
     return inv.inventory_quarantine(s.fact_inventory, s.dim_products, s.dim_suppliers)
@@ -335,3 +340,21 @@ SELECT day AS snapshot_date, category, units, pairs,
          AS avg_7d
 FROM c"""
 )
+
+SUPPLIER_FILL_RATE_SQL = (
+    """
+WITH d AS (
+  SELECT product_id, supplier_id, strptime(snapshot_date, '%Y-%m-%d')::DATE AS day, min(stock_quantity) AS stock
+  FROM fact_inventory
+  WHERE product_id IS NOT NULL AND stock_quantity IS NOT NULL AND """
+    + valid_date_sql("snapshot_date")
+    + """
+  GROUP BY ALL
+), c AS (
+  SELECT supplier_id, count(*) AS n_pair_days, count(*) FILTER (WHERE stock > 0) AS n_in_stock_days
+  FROM d GROUP BY supplier_id
+)
+SELECT c.supplier_id, s.name, s.country, s.reliability_score, c.n_pair_days, c.n_in_stock_days,
+       c.n_in_stock_days / c.n_pair_days AS fill_rate
+FROM c LEFT JOIN dim_suppliers s ON c.supplier_id = s.supplier_id"""
+)

@@ -152,3 +152,31 @@ def test_return_risk_is_calibrated_on_held_out_orders(spark, small_dir):
     assert stats.n > 100
     assert abs(stats.rate - stats.risk) < 4 * math.sqrt(stats.rate * (1 - stats.rate) / stats.n) + 0.02
     assert scored.where((F.col("return_risk") < 0) | (F.col("return_risk") > 1)).count() == 0
+
+
+def test_reorder_plan_sums_due_pairs_per_supplier(spark, odd_dir):
+    from storewise.operators.warehouse import latest_inventory_position
+
+    facts = read_table(spark, odd_dir, "fact_inventory")
+    fc = forecast.stock_demand_forecast(facts).toPandas()
+    cost = latest_inventory_position(facts).select("product_id", "supplier_id", "unit_cost").toPandas()
+    pairs = fc.merge(cost, on=["product_id", "supplier_id"], how="left")
+    horizon = pd.to_timedelta(7, unit="D")
+    due = pairs[
+        pairs.reorder_now.fillna(False).astype(bool)
+        | (pd.to_datetime(pairs.reorder_by) < pd.to_datetime(pairs.latest_date) + horizon).fillna(False)
+    ].copy()
+    fallback = (due.reorder_point - due.latest_stock).clip(lower=0)
+    due["units"] = due.suggested_units.where(due.suggested_units.notna(), fallback)
+    due["line_cost"] = due.units * due.unit_cost
+    got = plans.reorder_plan(spark, odd_dir).toPandas().set_index("supplier_id")
+    assert len(got) == due.supplier_id.nunique(dropna=False)
+    for sup, g in due.groupby("supplier_id", dropna=False):
+        row = got.loc[sup]
+        assert row.n_pairs == len(g)
+        assert row.units == int(g.units.fillna(0).sum())
+        assert math.isclose(row.cost, round(float(g.line_cost.fillna(0).sum()), 2), abs_tol=0.011)
+    names = read_table(spark, odd_dir, "dim_suppliers").toPandas().groupby("supplier_id").name.nunique()
+    for sup, n in names.items():
+        if sup in got.index and n > 1:
+            assert len(got.loc[sup, "names"]) == n
