@@ -6,11 +6,11 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewise.catalog import read_table, scratch_dir
-from storewise.llm import neighbour_graph, packing, prefix_bpe, prefix_forest, token_files
+from storewise.llm import language_id, neighbour_graph, packing, prefix_bpe, prefix_forest, repeated_passages, token_files, toxicity
 from storewise.llm.tokens import tokenizer_path
 
 
@@ -38,6 +38,36 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=0)
 
 
+def _fold(folds: int) -> Column:
+    """A number below ``folds`` that depends on the document's id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(True))
+    identifier = language_id.learn_languages(docs.where(~held_out).select("text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of("text", identifier, docs).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def labelled_toxicity(docs: DataFrame, labels: DataFrame, learned: Column) -> toxicity.NearestExamples | None:
+    """Learn toxicity from the labelled documents that ``learned`` selects."""
+    known = labels.where(learned & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "example_id"), docs)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(True))
+    index = labelled_toxicity(docs, labels, ~held_out)
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of("text", index, docs).alias("found"))
+    score = F.col("found.score")
+    return found.select("doc_id", "held_out", "found.score", (score >= 0.3).cast("int").alias("predicted"), "found.evidence")
+
+
 def encoded_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded bytes."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
@@ -50,3 +80,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = read_table(spark, root, "embeddings")
     return prefix_forest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 35 words that occur elsewhere too."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"), 35)
+    return found.select("doc_id", "passages.n_words", "passages.n_removed", F.sha2("passages.kept", 256).alias("kept_sha256"))
