@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewise.catalog import read_table, scratch_dir
-from storewise.llm import language_id, neighbour_graph, packing, prefix_bpe, prefix_forest, repeated_passages, token_files, toxicity
+from storewise.llm import language_id, neighbour_graph, packing, prefix_bpe, prefix_forest, repeated_passages, shingle_join, token_files, toxicity
 from storewise.llm.tokens import tokenizer_path
 
 
@@ -86,3 +86,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 35 words that occur elsewhere too."""
     found = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"), 35)
     return found.select("doc_id", "passages.n_words", "passages.n_removed", F.sha2("passages.kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles have a similarity of 0.75 or more."""
+    return shingle_join.near_duplicate_texts(read_table(spark, root, "documents"), words_each=5, percent=75)
