@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from storewise.catalog import materialize
 from storewise.llm.words import blocks, hash_windows, hash_words
 
-#: A table of places with at most so many rows is sent to all tasks instead of moving the texts.
-SMALL_ROWS = 500_000
-
 _FOUND = "hash long, row long, place int"
 
 
@@ -95,11 +92,6 @@ def _repeated(windows: DataFrame, job: str) -> DataFrame:
     return materialize(places, job)
 
 
-def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    small = places.count() <= SMALL_ROWS
-    return docs.join(F.broadcast(places) if small else places, "row", how)
-
-
 def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     """Remove every word within a run of ``min_words`` words that starts anywhere else too, the same text included.
 
@@ -113,7 +105,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     keyed = docs.drop("passages").withColumn("row", F.xxhash64("doc_id", "text"))
     texts = keyed.select("row", "text").where("text is not null")
     halves = _repeated(texts.mapInArrow(_half_windows(min_words, half), _FOUND), "repeated-halves")
-    near = _with_places(texts, halves, "inner").select("row", "text", "places")
+    near = texts.join(halves, "row").select("row", "text", "places")
     wholes = _repeated(near.mapInArrow(_whole_windows(min_words, half), _FOUND), "repeated-windows")
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -131,4 +123,4 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     passages = F.pandas_udf(cut, "n_words long, n_removed long, kept string")("text", "places")
-    return _with_places(keyed, wholes, "left").withColumn("passages", passages).select(*docs.drop("passages").columns, "passages")
+    return keyed.join(wholes, "row", "left").withColumn("passages", passages).select(*docs.drop("passages").columns, "passages")
