@@ -9,8 +9,9 @@ two sets can overlap; what passes is verified on the texts.
 
 Links only matter for how they connect units. So every unit is first compared
 with one pivot of each of its shingles, which joins large groups in as many
-comparisons as they have members; then only units that are still apart are
-paired, in blocks of bounded size.
+comparisons as they have members. Units that are still apart are compared in
+blocks of bounded size: first each with the one most like it, which joins most
+of what belongs together, then with all others that the bounds allow.
 """
 
 from __future__ import annotations
@@ -120,8 +121,11 @@ def _can_link(size_a: int, bits_a: np.ndarray, size_b: int, bits_b: np.ndarray,
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
-def _possible_pairs(percent: int):
-    """Pairs within each key that lie in different components and pass the bounds on size and overlap."""
+def _possible_pairs(percent: int, closest: bool):
+    """Pairs within each key that lie in different components and pass the bounds on size and overlap.
+
+    With ``closest``, each unit is paired with only the one that the bitmaps put nearest.
+    """
 
     def pairs(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by([("size", "ascending"), ("unit", "ascending")])
@@ -145,7 +149,10 @@ def _possible_pairs(percent: int):
                 apart = np.bitwise_count(bits[later] ^ bits[place]).sum(axis=1, dtype=np.int64)
                 both = sizes[later] + sizes[place]
                 shared = (both - apart) // 2
-                later = later[100 * shared >= percent * (both - shared)]
+                possible = 100 * shared >= percent * (both - shared)
+                later = later[possible]
+                if closest and len(later):
+                    later = later[[np.argmin(apart[possible])]]
                 found_a.append(np.full(len(later), units[place]))
                 found_b.append(units[later])
         a, b = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (found_a, found_b))
@@ -173,6 +180,25 @@ def verified(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def _pairs_apart(entries: DataFrame, marks: DataFrame, groups: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs of units that share a prefix shingle, may be similar enough and are not connected yet."""
+    placed = entries.select("shingle", "unit", "n").join(groups.withColumnRenamed("node", "unit"), "unit", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "unit")), "placed-entries")
+    open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    members = placed.join(open_, "shingle")
+    # Units that share many shingles would meet at each; one shingle of those with the same units is enough.
+    alike = members.groupBy("shingle").agg(F.sum(_salted("unit", 2) % 2**40).alias("sum"), F.bit_xor(_salted("unit", 3)).alias("xor"), F.count("*").alias("n"))
+    chosen = alike.groupBy("sum", "xor", "n").agg(F.min("shingle").alias("shingle")).select("shingle")
+    members = members.join(materialize(chosen, "open-shingles"), "shingle").join(marks.withColumnRenamed("doc_id", "unit"), "unit")
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    members = members.withColumn("part", F.pmod(_salted("unit", 4), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    members = members.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
+    # Within a block all pairs count; between two, those with one unit on each side.
+    members = members.withColumn("side", F.when(F.col("i") == F.col("j"), 0).otherwise(F.when(F.col("part") == F.col("i"), 1).otherwise(2)))
+    blocks_ = members.select("shingle", "i", "j", "unit", "size", "component", "side", "bitmap").groupBy("shingle", "i", "j")
+    return materialize(blocks_.applyInArrow(_possible_pairs(percent, closest), "a long, b long").distinct(), "block-pairs")
+
+
 def _salted(column: str, salt: int) -> Column:
     return F.xxhash64(column, F.lit(salt))
 
@@ -202,7 +228,7 @@ def near_duplicate_texts(docs: DataFrame, words_each: int = 5, percent: int = 75
     smaller, larger = F.least("unit", "pivot").alias("a"), F.greatest("unit", "pivot").alias("b")
     to_pivots = entries.where("unit <> pivot").select(smaller, larger).distinct()
     marks = first.select("doc_id", "size", "bitmap")
-    can_link = F.udf(lambda m, p: _can_link(m[0], np.frombuffer(m[1], np.uint8), p[0], np.frombuffer(p[1], np.uint8), percent), "boolean")
+    can_link = F.udf(lambda m, p: _can_link(m[0], np.frombuffer(m[1], np.uint8), p[0], np.frombuffer(p[1], np.uint8), percent), "boolean", useArrow=True)
     for end in ("a", "b"):
         to_pivots = to_pivots.join(marks.toDF(end, f"size_{end}", f"bitmap_{end}"), end)
     near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
@@ -210,23 +236,9 @@ def near_duplicate_texts(docs: DataFrame, words_each: int = 5, percent: int = 75
     links = materialize(verified(materialize(to_pivots.select("a", "b"), "pivot-pairs"), texts, words_each, percent), "pivot-links")
     groups = connected_components(links)
 
-    # Shingles whose units are not all in one component yet.
-    placed = entries.select("shingle", "unit", "n").join(groups.withColumnRenamed("node", "unit"), "unit", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "unit")), "placed-entries")
-    open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    # Units with the same open shingles meet once for each; one set of units is compared once.
-    members = placed.join(open_, "shingle")
-    alike = members.groupBy("shingle").agg(F.sum(_salted("unit", 2) % 2**40).alias("sum"), F.bit_xor(_salted("unit", 3)).alias("xor"), F.count("*").alias("n"))
-    chosen = alike.groupBy("sum", "xor", "n").agg(F.min("shingle").alias("shingle")).select("shingle")
-    members = members.join(materialize(chosen, "open-shingles"), "shingle").join(marks.withColumnRenamed("doc_id", "unit"), "unit")
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = members.withColumn("part", F.pmod(_salted("unit", 4), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    members = members.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
-    # Within a block all pairs count; between two, those with one unit on each side.
-    members = members.withColumn("side", F.when(F.col("i") == F.col("j"), 0).otherwise(F.when(F.col("part") == F.col("i"), 1).otherwise(2)))
-    apart = members.select("shingle", "i", "j", "unit", "size", "component", "side", "bitmap").groupBy("shingle", "i", "j")
-    pairs = materialize(apart.applyInArrow(_possible_pairs(percent), "a long, b long").distinct(), "block-pairs")
-    links = links.union(verified(pairs, texts, words_each, percent)).union(copies)
-    groups = connected_components(links)
+    for closest in (True, False):
+        pairs = _pairs_apart(entries, marks, groups, percent, closest)
+        links = links.union(materialize(verified(pairs, texts, words_each, percent), "block-links"))
+        groups = connected_components(links if closest else links.union(copies))
     found = signed.select("doc_id", F.col("size").alias("n_shingles")).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
