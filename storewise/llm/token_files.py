@@ -34,6 +34,8 @@ _STEPS = np.append(1, _COUNTS)
 _WORDS = np.append(2, np.ones_like(_COUNTS))
 _ESCAPE = 15
 _STRIDE = FRAME + 60
+#: Bits of all ids that vocabularies of the usual size hold.
+_SMALL = np.frexp(np.arange(1 << 17, dtype=np.float64))[1].astype(np.uint8)
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +49,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values[:full, :FRAME] = ids[: full * FRAME].reshape(full, FRAME)
     values[full:, : len(ids) - full * FRAME] = ids[full * FRAME :]
     values = values.reshape(-1)
-    fitting = _selectors(np.frexp(values.astype(np.float64))[1].astype(np.uint8))
+    fitting = _selectors(_bit_lengths(values))
     starts = np.arange(frames) * _STRIDE
     ends = starts + FRAME
     ends[-1] = starts[-1] + len(ids) - FRAME * (frames - 1)
@@ -78,6 +80,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words, offsets.astype(np.int32)
 
 
+def _bit_lengths(values: np.ndarray) -> np.ndarray:
+    if int(values.max()) < len(_SMALL):
+        return _SMALL[values.view(np.int64)]
+    return np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+
+
 def _selectors(bits: np.ndarray) -> np.ndarray:
     """For each place, how many of the codings fit the ids from there on; they fit in ascending order of count."""
     widest = {1: bits}

@@ -51,13 +51,17 @@ class _Pieces(dict):
 class _Words(dict):
     """Ids of a word with the space before it, or of the first word of a text, without one."""
 
-    def __init__(self, tokenizer: Tokenizer, pieces: _Pieces, prefix: str):
+    def __init__(self, tokenizer: Tokenizer, pieces: _Pieces, prefix: str, bare: _Words | None = None):
         super().__init__()
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.pieces, self.prefix = pieces, prefix
+        self.pieces, self.prefix, self.bare = pieces, prefix, self if bare is None else bare
 
     def __missing__(self, word: str) -> bytes:
         text = self.prefix + word
+        line, end, rest = word.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            # A line end between visible characters is a piece of its own.
+            return self[line] + self.pieces[end] + self.bare[rest]
         if word.isalpha():
             packed = self.pieces.encode(text)
         elif word[:-1].isalpha() and word[-1] in _MARKS:
@@ -86,7 +90,8 @@ class TextEncoder:
         self.by_word = spec["normalizer"] is None and all(split.get(k) == v for k, v in _PLAIN_SPLIT.items())
         if self.by_word:
             self.pieces = _Pieces(self.tokenizer)
-            self.first, self.later = (_Words(self.tokenizer, self.pieces, x) for x in ("", " "))
+            self.first = _Words(self.tokenizer, self.pieces, "")
+            self.later = _Words(self.tokenizer, self.pieces, " ", self.first)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; none for a null or empty text."""

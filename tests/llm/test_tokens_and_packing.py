@@ -13,7 +13,7 @@ from storewise.llm import packing, prefix_bpe, token_files
 from storewise.llm.tokens import TextEncoder, tokenizer_path
 
 # Made-up texts with the cases that split or merge unusually.
-TEXTS = ["", None, " ", "\n", "one two  three\n\n four\t five ", "it's 'll 123abc", "é ñ 日本語 😀", "a" * 3000, "x" * 40 + " y" * 900, "<|endoftext|> a"]
+TEXTS = ["", None, " ", "\n", "end.\nNext line\nlast", "one two  three\n\n four\t five ", "it's 'll 123abc", "é ñ 日本語 😀", "a" * 3000, "x" * 40 + " y" * 900, "<|endoftext|> a"]
 SCHEMA = "doc_id long, text string, start string, ids int"
 
 
