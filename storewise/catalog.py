@@ -1,12 +1,13 @@
-"""Reading and writing the retail tables.
+"""Reading and writing tables.
 
-Tables live as ``<root>/<name>.parquet``. Readers always apply the declared
-schema, so a file with an unexpected layout fails at read time instead of
-deep inside a job, and Parquet column pruning and filter pushdown still apply.
+Tables live as ``<root>/<name>.parquet``. Jobs read them with the declared
+schema, and fail at once if a declared column is absent. Checks and profiles
+read them as they are stored, so that they see what a delivery really holds.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -20,20 +21,26 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
-    reader = spark.read
-    schema = schemas.TABLES.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    """Read table ``name`` under ``root`` with its declared schema, if it has one."""
+    stored, schema = read_stored(spark, root, name), schemas.TABLES.get(name)
+    if schema is None:
+        return stored
+    if absent := [c for c in schema.names if c not in stored.columns]:
+        raise ValueError(f"{table_path(root, name)} lacks the columns {', '.join(absent)}")
+    return spark.read.schema(schema).parquet(table_path(root, name))
+
+
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` under ``root`` with the columns that its files have."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written intermediate tables and job output.
 
     It is the session's ``spark.checkpoint.dir``, which on a cluster names
-    shared storage visible to every executor. A session without one uses a
-    folder in its SQL warehouse, which is shared storage too.
+    shared storage visible to every executor. There is no other default, since
+    a folder of one machine would lose what other machines write.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -42,13 +49,14 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             value = None
     if not value:
-        value = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "storewise-shared")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return value
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Output folder of a named job under the shared folder; reruns reuse it."""
-    return os.path.join(shared_dir(spark), "storewise", job)
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Output folder of a named job for one source path; reruns over that source reuse it."""
+    digest = hashlib.sha1(os.path.normpath(source).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "storewise", job, digest)
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:

@@ -59,6 +59,12 @@ def mean_money(c: str | Column) -> Column:
     return F.try_divide(money_sum(c), F.count(col(c)).cast("double"))
 
 
+def numbered(number: Column, width: int) -> Column:
+    """A whole number as text with leading zeros up to ``width`` digits; longer numbers keep all theirs."""
+    digits = number.cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0"))
+
+
 def safe_ratio(numerator: Column, denominator: Column, default: float | None = 0.0) -> Column:
     """``numerator / denominator`` as double, ``default`` when the denominator is 0."""
     ratio = F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -39,7 +39,10 @@ def _sketchable(c: Column, data_type: DataType) -> Column:
 
 def distinct_estimate(c: Column, data_type: DataType = StringType(), lg_k: int = DISTINCT_LG_K) -> Column:
     """Estimated number of distinct non-null values of ``c``, as a double."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, data_type), lg_k)).cast("double")
+    value = _sketchable(c, data_type)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
+    # The sketch passes over empty text, which is a value like any other.
+    return estimate + F.coalesce(F.max(F.when(value.cast("string") == "", 1.0)), F.lit(0.0))
 
 
 def approx_distinct_customers_monthly(enriched: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:

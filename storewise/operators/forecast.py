@@ -170,6 +170,10 @@ def stock_demand_forecast(
     return _pair_demand(facts, weight, cover_days).drop("unit_cost")
 
 
+#: Stock that lasts longer than this gets no reorder date.
+REORDER_HORIZON_DAYS = 3_650
+
+
 def _pair_demand(facts: DataFrame, weight: float, cover_days: int) -> DataFrame:
     days = pair_days(facts)
     latest = days.groupBy(*PAIR).agg(
@@ -186,7 +190,9 @@ def _pair_demand(facts: DataFrame, weight: float, cover_days: int) -> DataFrame:
     joined = latest.join(forecast, PAIR, "left")
     rate = F.col("forecast_daily_use")
     lasts = F.when(rate > 0, F.col("latest_stock") / rate)
-    reorder_date = F.date_add(F.col("latest_date"), (F.floor(lasts) - F.col("lead_time_days")).cast("int"))
+    # Stock that hardly moves has no reorder date.
+    days_left = F.when(lasts <= REORDER_HORIZON_DAYS, F.floor(lasts) - F.col("lead_time_days"))
+    reorder_date = F.date_add(F.col("latest_date"), days_left.cast("int"))
     return joined.select(
         *PAIR,
         "latest_date",

@@ -122,14 +122,16 @@ class RiskModel:
 
 def risk_features(enriched: DataFrame, held_out: float, seed: int) -> DataFrame:
     """Model inputs and label per cleaned order, with a hash-drawn train/held-out split."""
-    failed = F.col("status").isin(*FAILED_STATUSES)
+    status = F.lower(F.trim("status"))
+    failed = status.isin(*FAILED_STATUSES)
     return enriched.select(
         "order_id",
         *RISK_CATEGORICAL,
         "unit_price",
         "quantity",
         "status",
-        F.when(F.col("status").isNotNull(), failed.cast("double")).alias("label"),
+        # How a pending order ends is not known yet.
+        F.when(status != "pending", failed.cast("double")).alias("label"),
         F.log1p(F.coalesce(F.col("unit_price"), F.lit(0.0))).alias("_log_price"),
         F.col("unit_price").isNull().cast("double").alias("_price_missing"),
         F.log1p(F.coalesce(F.col("quantity"), F.lit(0)).cast("double")).alias("_log_quantity"),

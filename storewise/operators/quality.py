@@ -60,9 +60,15 @@ def py_number(v) -> str:
 
 
 def _fmt_fixed(c: Column, places: int) -> Column:
-    # Round half to even before printing, matching Python's formatting of
-    # exact binary ties such as 0.8125.
-    return F.format_string(f"%.{places}f", F.bround(c, places))
+    """A share from 0 to 1 with fixed decimals, rounded by its exact binary value, exact ties to even."""
+    one, scale = F.lit(2**60).cast("decimal(20,0)"), 10**places
+    # In units of 2**-60 the share is a whole number, and all that follows is exact.
+    scaled = (c * F.lit(float(2**60))).cast("long").cast("decimal(20,0)") * F.lit(scale).cast("decimal(6,0)")
+    rest = scaled % one
+    whole = ((scaled - rest) / one).cast("long")
+    half = F.lit(2**59).cast("decimal(20,0)")
+    rounded = whole + F.when((rest > half) | ((rest == half) & (whole % 2 == 1)), 1).otherwise(0)
+    return F.format_string(f"%d.%0{places}d", F.floor(rounded / scale).cast("long"), rounded % scale)
 
 
 def _is_float(df: DataFrame, column: str) -> bool:

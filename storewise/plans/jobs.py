@@ -84,7 +84,7 @@ def run_order_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
 
 def order_etl_job(spark: SparkSession, root: str) -> DataFrame:
     """The order job over ``<root>/raw_orders.parquet``, writing under the shared folder."""
-    return run_order_job(spark, read_table(spark, root, "raw_orders"), job_dir(spark, "order_etl"))
+    return run_order_job(spark, read_table(spark, root, "raw_orders"), job_dir(spark, "order_etl", root))
 
 
 def run_warehouse_job(spark: SparkSession, star: wh.StarSchema, out_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def warehouse_job(spark: SparkSession, root: str) -> DataFrame:
         dim_suppliers=read_table(spark, root, "dim_suppliers"),
         fact_inventory=read_table(spark, root, "fact_inventory"),
     )
-    return run_warehouse_job(spark, star, job_dir(spark, "warehouse"))
+    return run_warehouse_job(spark, star, job_dir(spark, "warehouse", root))
 
 
 def orders_upsert_merge(spark: SparkSession, root: str) -> DataFrame:

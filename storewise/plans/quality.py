@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewise.catalog import job_dir, read_table, write_table
+from storewise.catalog import job_dir, read_stored, write_table
 from storewise.operators import orders as order_ops
 from storewise.operators import quality as dq
 from storewise.plans.orders import ENRICHED_ORDERS_SQL, valid_date_sql
@@ -17,46 +17,46 @@ AS_OF = "2026-04-07 00:00:00"
 
 
 def dq_completeness(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "raw_orders")
+    raw = read_stored(spark, root, "raw_orders")
     return dq.check_completeness(raw, "customer_id", "raw_orders", 0.95)
 
 
 def dq_uniqueness(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "raw_orders")
+    raw = read_stored(spark, root, "raw_orders")
     return dq.check_uniqueness(raw, "order_id", "raw_orders")
 
 
 def dq_value_range(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "raw_orders")
+    raw = read_stored(spark, root, "raw_orders")
     return dq.check_value_range(raw, "quantity", 1, 100, "raw_orders")
 
 
 def dq_referential_integrity(spark: SparkSession, root: str) -> DataFrame:
-    facts = read_table(spark, root, "fact_inventory")
-    products = read_table(spark, root, "dim_products")
+    facts = read_stored(spark, root, "fact_inventory")
+    products = read_stored(spark, root, "dim_products")
     return dq.check_referential_integrity(facts, "product_id", products, "product_id", "fact_inventory")
 
 
 def dq_schema(spark: SparkSession, root: str) -> DataFrame:
-    suppliers = read_table(spark, root, "dim_suppliers")
+    suppliers = read_stored(spark, root, "dim_suppliers")
     expected = ["supplier_id", "name", "country", "reliability_score", "contact_email"]
     return dq.check_schema(suppliers, expected, "dim_suppliers")
 
 
 def dq_freshness(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "raw_orders")
+    raw = read_stored(spark, root, "raw_orders")
     return dq.check_freshness(raw, "order_date", 7, AS_OF, "raw_orders")
 
 
 def dq_order_suite(spark: SparkSession, root: str) -> DataFrame:
-    return dq.order_suite(read_table(spark, root, "raw_orders"), "raw_orders")
+    return dq.order_suite(read_stored(spark, root, "raw_orders"), "raw_orders")
 
 
 def dq_warehouse_suite(spark: SparkSession, root: str) -> DataFrame:
     return dq.warehouse_suite(
-        read_table(spark, root, "dim_products"),
-        read_table(spark, root, "dim_suppliers"),
-        read_table(spark, root, "fact_inventory"),
+        read_stored(spark, root, "dim_products"),
+        read_stored(spark, root, "dim_suppliers"),
+        read_stored(spark, root, "fact_inventory"),
     )
 
 
@@ -69,18 +69,18 @@ def before_after(raw: DataFrame) -> DataFrame:
 
 
 def dq_before_after(spark: SparkSession, root: str) -> DataFrame:
-    return before_after(read_table(spark, root, "raw_orders"))
+    return before_after(read_stored(spark, root, "raw_orders"))
 
 
 def audit_results(spark: SparkSession, root: str) -> DataFrame:
     """All three reports (raw orders, cleaned orders, warehouse) as one lazy table."""
     warehouse = dq.with_report(dq_warehouse_suite(spark, root), "warehouse")
-    return before_after(read_table(spark, root, "raw_orders")).unionByName(warehouse)
+    return before_after(read_stored(spark, root, "raw_orders")).unionByName(warehouse)
 
 
 def quality_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the three reports, write the check-results table and return it."""
-    path = os.path.join(job_dir(spark, "quality_audit"), "check_results")
+    path = os.path.join(job_dir(spark, "quality_audit", root), "check_results")
     write_table(audit_results(spark, root).coalesce(1), path)
     return spark.read.parquet(path)
 
@@ -123,7 +123,7 @@ def rules_results(spark: SparkSession, root: str, rules: DataFrame, as_of: str =
     """
     rule_rows = sorted(rules.collect(), key=lambda r: r["rule_id"])
     needed = {r["table_name"] for r in rule_rows} | {r["ref_table"] for r in rule_rows if r["ref_table"]}
-    tables = {name: read_table(spark, root, name) for name in sorted(needed)}
+    tables = {name: read_stored(spark, root, name) for name in sorted(needed)}
     parts = []
     for name in sorted({r["table_name"] for r in rule_rows}):
         mine = [r for r in rule_rows if r["table_name"] == name]
@@ -142,8 +142,8 @@ def rules_results(spark: SparkSession, root: str, rules: DataFrame, as_of: str =
 
 def dq_rules_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run the rules table, write the check-results table and return it."""
-    results = rules_results(spark, root, read_table(spark, root, "dq_rules"))
-    path = os.path.join(job_dir(spark, "rules_suite"), "check_results")
+    results = rules_results(spark, root, read_stored(spark, root, "dq_rules"))
+    path = os.path.join(job_dir(spark, "rules_suite", root), "check_results")
     write_table(results.coalesce(1), path)
     return spark.read.parquet(path)
 

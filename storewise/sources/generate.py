@@ -205,9 +205,9 @@ def generate_orders(spark: SparkSession, profile: OrderProfile, n_orders: int, s
     model = (F.floor(u("model") * 900) + 100).cast("long").cast("string")
     landed = F.timestamp_add("SECOND", F.floor(u("ingest_delay") * 86_400 / 2).cast("long"), day.cast("timestamp_ntz"))
     out = ids.withColumn("category", category).select(
-        F.concat(F.lit("ORD-"), F.lpad((F.col("_id") + 1).cast("string"), 11, "0")).alias("order_id"),
+        F.concat(F.lit("ORD-"), numbered((F.col("_id") + 1), 11)).alias("order_id"),
         F.date_format(day, "yyyy-MM-dd").alias("order_date"),
-        F.concat(F.lit("CUST-"), F.lpad(customer_no.cast("string"), 9, "0")).alias("customer_id"),
+        F.concat(F.lit("CUST-"), numbered(customer_no, 9)).alias("customer_id"),
         F.col("category"),
         F.concat_ws(" ", cat.brand(F.col("category"), u("brand")), singular(F.col("category")), model).alias("product_name"),
         cat.price(F.col("category"), u("unit_price")).alias("unit_price"),
@@ -298,7 +298,7 @@ def generate_products(spark: SparkSession, profile: ProductProfile, n_products:
         ids.withColumn("category", cat.categories.pick(u("category")))
         .withColumn("brand", cat.brand(F.col("category"), u("brand")))
         .select(
-            F.concat(F.lit("PROD-"), F.lpad((F.col("_id") + 1).cast("string"), 9, "0")).alias("product_id"),
+            F.concat(F.lit("PROD-"), numbered((F.col("_id") + 1), 9)).alias("product_id"),
             F.concat_ws(" ", F.col("brand"), singular(F.col("category")), model).alias("product_name"),
             "category",
             "brand",
