@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from zlib import crc32
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +14,8 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents to packed token files, read them back and describe where each document lies."""
     path = scratch_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, root, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [crc32(ids.as_buffer()) for ids in batch["ids"]]
-            lengths = [len(ids.as_buffer()) // 4 for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return token_files.read_token_files(spark, path).mapInArrow(describe, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
