@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ TERMS = 2_000
 TELLING = 5.0
 BLOCK = 64
 NEIGHBOURS = 15
-STORED_WORDS = 400_000
+STORED_WORDS = 200_000
 
 _WORDS = re.compile(r"\w+")
 
@@ -40,27 +41,35 @@ def word_terms(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in range(4, min(len(word), 9)))]
 
 
+class _KnownTerms(dict):
+    """Places of the known terms that a word stands for, looked up when first asked for."""
+
+    def __init__(self, terms: dict[str, int]):
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        found = self[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+        return found
+
+    def __reduce__(self) -> tuple:
+        return _KnownTerms, (self.terms,)
+
+
 class TermVectors:
     """Finds the known terms of texts and weighs them."""
 
     def __init__(self, terms: list[str], rarity: np.ndarray):
         self.terms = {term: place for place, term in enumerate(terms)}
         self.rarity = rarity
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words = _KnownTerms(self.terms)
 
     def counts(self, text: str | None) -> Counter:
         """How often each known term occurs in a text."""
         if len(self.words) > STORED_WORDS:
             self.words.clear()
-        found: Counter = Counter()
-        for word in _WORDS.findall(text.lower()) if text else ():
-            terms = self.words.get(word)
-            if terms is None:
-                terms = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
-                self.words[word] = terms
-            if terms:
-                found.update(terms)
-        return found
+        words = _WORDS.findall(text.lower()) if text else ()
+        return Counter(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Places and weights of a vector of length 1; empty without known terms."""
@@ -88,7 +97,7 @@ class NearestExamples:
         self.largest = self.blocks.max(axis=2) if blocks else np.zeros((0, len(vectors.terms)))
         toxic = sum(shares[1] for e in blank if e.label)
         self.blank_score = toxic / max(toxic + sum(shares[0] for e in blank if not e.label), 1e-9)
-        own = [self.vote(v, skip=i) for i, (_, v) in enumerate(known)]
+        own = [self.vote(*self.nearest(v, skip=i)) for i, (_, v) in enumerate(known)]
         self.steps = np.linspace(0, 1, 11)
         bins = np.clip(np.digitize(own, self.steps) - 1, 0, 9) if own else np.zeros(0, dtype=int)
         share = self.weights[self.labels]
@@ -113,8 +122,8 @@ class NearestExamples:
             places, cosines = places[order], cosines[order]
         return places, cosines
 
-    def vote(self, vector: tuple[np.ndarray, np.ndarray], skip: int = -1) -> float:
-        places, cosines = self.nearest(vector, skip)
+    def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
+        """Share of toxic ones among the nearest examples, the closer the weightier."""
         weights = cosines**2 * self.weights[self.labels[places]]
         return float((weights * self.labels[places]).sum() / weights.sum()) if len(places) else 0.0
 
@@ -123,8 +132,8 @@ class NearestExamples:
         vector = self.vectors.vector(self.vectors.counts(text))
         if not len(vector[0]) or not len(self.ids):
             return self.blank_score, []
-        vote = self.vote(vector)
-        return float(self.chances[min(int(vote * 10), 9)]), self.ids[self.nearest(vector)[0]].tolist()
+        places, cosines = self.nearest(vector)
+        return float(self.chances[min(int(self.vote(places, cosines) * 10), 9)]), self.ids[places].tolist()
 
 
 def telling_terms(sample: DataFrame, totals: dict[int, int]) -> list[str]:
