@@ -93,18 +93,24 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return apply_cleaning(first_records(raw))
 
 
-def quarantine_orders(raw: DataFrame) -> DataFrame:
+def rejected_orders(firsts: DataFrame, reason: str | None = None) -> DataFrame:
+    """First records that break a cleaning rule, each with the first one; only those with ``reason``, if given."""
+    rejected = firsts.withColumn("reason", rejection_reason(firsts)).where("reason IS NOT NULL")
+    return rejected.where(F.col("reason") == reason) if reason else rejected
+
+
+def quarantine_orders(raw: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Every raw row that cleaning removes, with the first reason that removed it.
 
     Rows not kept by deduplication are ``duplicate``; this is the multiset
     difference of the feed and its first records, computed by aggregation
     over whole rows, so a hot order id spreads over many tasks. Kept first
-    records that break a rule carry that rule's reason.
+    records that break a rule carry that rule's reason. ``firsts`` may hold
+    the first records where they are at hand already.
     """
-    firsts = first_records(raw)
+    firsts = first_records(raw) if firsts is None else firsts
     duplicates = raw.exceptAll(firsts).withColumn("reason", F.lit(DUPLICATE))
-    rejected = firsts.withColumn("reason", rejection_reason(firsts)).where("reason IS NOT NULL")
-    return duplicates.unionByName(rejected)
+    return duplicates.unionByName(rejected_orders(firsts))
 
 
 def enrich_orders(cleaned: DataFrame, revenue_statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
+from storewise.catalog import materialize
 from storewise.functions.expressions import iso_date, mean_money, money_sum, nan_to_null, safe_ratio
 from storewise.operators.orders import revenue_orders
 from storewise.operators.sizing import broadcast_if_small
@@ -401,23 +402,21 @@ def daily_volume_anomaly(raw: DataFrame, days: int = 28, sigmas: float = 3.0) ->
 
 def category_drift(enriched: DataFrame) -> DataFrame:
     """Total-variation distance between each month's category mix and the previous month's."""
-    counts = (
-        enriched.where(F.col("order_month") != "NaT")
-        .groupBy("order_month", "category")
-        .agg(F.count("*").alias("_k"))
-    )
-    share = counts.withColumn("share", F.col("_k") / F.sum("_k").over(Window.partitionBy("order_month"))).select(
-        F.to_date(F.concat("order_month", F.lit("-01"))).alias("month"), "category", "share"
-    )
-    months = share.select("month").distinct()
+    month = F.to_date(F.concat("order_month", F.lit("-01"))).alias("month")
+    counts = enriched.where(F.col("order_month") != "NaT").groupBy(month, "category").agg(F.count("*").alias("k"))
+    counts = materialize(counts, "monthly-categories")
+    totals = counts.groupBy("month").agg(F.sum("k").alias("total"))
     # Months whose previous calendar month also has rows.
-    pairs = months.join(months.select(F.add_months("month", 1).alias("month")), "month")
-    prev = share.select(F.add_months("month", 1).alias("month"), "category", F.col("share").alias("prev_share"))
-    both = share.join(prev, ["month", "category"], "full_outer").join(pairs, "month")
-    change = F.abs(F.coalesce("share", F.lit(0.0)) - F.coalesce("prev_share", F.lit(0.0)))
+    pairs = totals.join(totals.select(F.add_months("month", 1).alias("month"), F.col("total").alias("prev_total")), "month")
+    prev = counts.select(F.add_months("month", 1).alias("month"), "category", F.col("k").alias("prev_k"))
+    both = counts.join(prev, ["month", "category"], "full_outer").join(pairs, "month").fillna(0, ["k", "prev_k"])
+    change = F.abs(F.col("k") / F.col("total") - F.col("prev_k") / F.col("prev_total"))
+    # The same difference over the months' common denominator, where equal changes are exactly equal.
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    exact = F.abs(whole("k") * whole("prev_total") - whole("prev_k") * whole("total"))
     per_month = both.groupBy("month").agg(
         (F.sum(change) / 2.0).alias("tv_distance"),
-        F.min(F.struct((-change).alias("_neg"), F.col("category"))).alias("_top"),
+        F.min(F.struct((-exact).alias("_neg"), F.col("category"))).alias("_top"),
     )
     return per_month.select(
         F.date_format("month", "yyyy-MM").alias("order_month"),

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewise.catalog import job_dir, read_table, scratch_dir, write_table
+from storewise.catalog import job_dir, materialize, read_table, write_table
 from storewise.functions.expressions import money_sum
 from storewise.operators import merge
 from storewise.operators import orders as ops
@@ -21,6 +21,9 @@ from storewise.operators import warehouse as wh
 from storewise.plans import orders as order_sql
 from storewise.plans import warehouse as warehouse_sql
 
+#: Ingestion days that the incremental order job writes at once; a failure costs no more than these.
+DAYS_PER_COMMIT = 120
+
 ORDER_SUMMARIES = {
     "monthly_revenue": ops.monthly_revenue,
     "category_summary": ops.category_summary,
@@ -32,14 +35,15 @@ ORDER_SUMMARIES = {
 def run_order_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean and enrich the feed, write the enriched orders, the quarantine and four summaries.
 
-    The summaries read the written enriched table, so the feed is
-    deduplicated once for them. Returns one row of run statistics computed
+    The feed is deduplicated once, and the summaries read the written
+    enriched table. Returns one row of run statistics computed
     from the written tables in a single aggregation.
     """
     enriched_path = os.path.join(out_dir, "enriched_orders")
     quarantine_path = os.path.join(out_dir, "quarantined_orders")
-    write_table(ops.enriched_orders(raw), enriched_path)
-    write_table(ops.quarantine_orders(raw), quarantine_path)
+    firsts = materialize(ops.first_records(raw), "first-orders")
+    write_table(ops.enrich_orders(ops.apply_cleaning(firsts)), enriched_path)
+    write_table(ops.quarantine_orders(raw, firsts), quarantine_path)
     enriched = spark.read.parquet(enriched_path)
     for name, summarize in ORDER_SUMMARIES.items():
         write_table(summarize(enriched).coalesce(1), os.path.join(out_dir, name))
@@ -122,26 +126,28 @@ def warehouse_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed into a fresh current-orders table, then clean and enrich its current state."""
-    table_dir = os.path.join(scratch_dir(spark, "orders_upsert"), "orders_current")
+    """Merge the feed into its lasting current-orders table, then clean and enrich the current state."""
+    table_dir = os.path.join(job_dir(spark, "orders_upsert", root), "orders_current")
     merge.upsert_orders(spark, table_dir, read_table(spark, root, "raw_orders"))
     return merge.merged_orders(merge.current_orders(spark, table_dir))
 
 
 def products_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the product extract into a fresh history table and return its versions."""
-    table_dir = os.path.join(scratch_dir(spark, "products_history"), "product_history")
+    """Merge the product extract into its lasting history table and return all versions."""
+    table_dir = os.path.join(job_dir(spark, "products_history", root), "product_history")
     merge.append_product_versions(spark, table_dir, read_table(spark, root, "dim_products"))
     return merge.product_history(spark, table_dir)
 
 
 def order_etl_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Run the incremental order job, stop it after the first third of its days, restart it to the end."""
+    """Take the days that the lasting order table lacks, committing some at a time.
+
+    After a failure or stop, the next call goes on with the first day that was not committed.
+    """
     raw = read_table(spark, root, "raw_orders")
-    table_dir = os.path.join(scratch_dir(spark, "orders_incremental"), "orders_by_batch")
-    days = raw.select(F.to_date("ingested_at")).distinct().count()
-    merge.run_incremental_orders(spark, raw, table_dir, max_batches=max(days // 3, 1))
-    merge.run_incremental_orders(spark, raw, table_dir)
+    table_dir = os.path.join(job_dir(spark, "orders_incremental", root), "orders_by_batch")
+    while merge.run_incremental_orders(spark, raw, table_dir, max_batches=DAYS_PER_COMMIT):
+        pass
     return merge.incremental_enriched(spark, table_dir)
 
 

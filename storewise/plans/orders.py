@@ -6,9 +6,11 @@ table; the tests compare both engines on the same files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from storewise.catalog import read_table
+from storewise.catalog import job_dir, materialize, read_table, write_table
 from storewise.operators import orders as ops
 
 
@@ -25,11 +27,17 @@ def orders_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_clean(spark: SparkSession, root: str) -> DataFrame:
-    return ops.clean_orders(_raw(spark, root))
+    """Cleaned orders; first records with unreadable dates are written to ``quarantined_orders``."""
+    firsts = materialize(ops.first_records(_raw(spark, root)), "first-orders")
+    write_table(ops.rejected_orders(firsts, ops.BAD_DATE), os.path.join(job_dir(spark, "orders_clean", root), "quarantined_orders"))
+    return ops.apply_cleaning(firsts)
 
 
 def orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return ops.quarantine_orders(_raw(spark, root))
+    """Every removed row with its reason, also written to ``quarantined_orders``."""
+    found = materialize(ops.quarantine_orders(_raw(spark, root)), "quarantined-orders")
+    write_table(found, os.path.join(job_dir(spark, "orders_quarantine", root), "quarantined_orders"))
+    return found
 
 
 def orders_enrich(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from storewise.catalog import read_table
+from storewise.catalog import job_dir, materialize, read_table, write_table
 from storewise.operators import inventory as inv
 from storewise.operators import warehouse as wh
 from storewise.plans.orders import valid_date_sql
@@ -105,8 +107,13 @@ def supplier_fill_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write valid snapshots to ``fact_inventory`` and failing ones to ``quarantined_inventory``; return the latter."""
     s = star(spark, root)
-    return inv.inventory_quarantine(s.fact_inventory, s.dim_products, s.dim_suppliers)
+    labelled = materialize(inv.classify_snapshots(s.fact_inventory, s.dim_products, s.dim_suppliers), "labelled-snapshots")
+    failing, out_dir = labelled.where("reason IS NOT NULL"), job_dir(spark, "inventory_quarantine", root)
+    write_table(labelled.where("reason IS NULL").drop("reason"), os.path.join(out_dir, "fact_inventory"))
+    write_table(failing, os.path.join(out_dir, "quarantined_inventory"))
+    return failing
 
 
 # --- DuckDB statements of the same results ---------------------------------
