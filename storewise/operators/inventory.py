@@ -218,3 +218,27 @@ def classify_snapshots(facts: DataFrame, products: DataFrame, suppliers: DataFra
 def inventory_quarantine(facts: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Snapshot rows that fail validation, each with its first failing reason."""
     return classify_snapshots(facts, products, suppliers).where(F.col("reason").isNotNull())
+
+
+def supplier_restock_delay(facts: DataFrame) -> DataFrame:
+    """Days from stock falling below the reorder point to the restock, per supplier, beside the promised lead time.
+
+    Restocks cut the days of a pair into stretches. Windows run over the days
+    of one pair, which the calendar bounds.
+    """
+    pair = ["product_id", "supplier_id"]
+    days = pair_days(facts.where("stock_quantity >= 0"))
+    in_order = Window.partitionBy(*pair).orderBy("snapshot_day")
+    restocked = F.coalesce(F.col("stock_quantity") > F.lag("stock_quantity").over(in_order), F.lit(False))
+    stretches = days.withColumn("restocked", restocked.cast("int")).withColumn("stretch", F.sum("restocked").over(in_order))
+    low = F.when(F.col("stock_quantity") < F.col("reorder_point"), F.struct("snapshot_day", "lead_time_days"))
+    stretches = stretches.groupBy(*pair, "stretch").agg(F.min(low).alias("start"), F.min("snapshot_day").alias("opened"))
+    ended = F.lead("opened").over(Window.partitionBy(*pair).orderBy("stretch"))
+    waits = stretches.withColumn("ended", ended).where("start IS NOT NULL AND ended IS NOT NULL")
+    waits = waits.select("supplier_id", F.date_diff("ended", "start.snapshot_day").alias("days"), F.col("start.lead_time_days").alias("promised"))
+    return waits.groupBy("supplier_id").agg(
+        F.count("*").alias("waits"),
+        F.avg("days").alias("avg_wait_days"),
+        F.avg("promised").alias("avg_lead_time_days"),
+        (F.count_if(F.col("days") <= F.col("promised")) / F.count("*")).alias("in_time_share"),
+    )
