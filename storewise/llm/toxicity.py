@@ -183,11 +183,17 @@ def learn_toxicity(examples: DataFrame, corpus: DataFrame) -> NearestExamples |
     with a null or other label are left out; None if no label is left.
     """
     labelled = examples.select("example_id", F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int")).where("label in (0, 1)")
-    any_order = Window.partitionBy("label").orderBy(F.xxhash64("example_id", "text"))
+    labelled = labelled.withColumn("order", F.xxhash64("example_id", "text"))
     totals = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not totals:
         return None
-    sample = labelled.withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= EXAMPLES).drop("place")
+    within = F.lit(False)
+    for label in totals:
+        # Hashes alone tell where the sample ends, so only its own texts are shuffled.
+        first = labelled.where(F.col("label") == label).select("order").orderBy("order").limit(EXAMPLES)
+        within |= (F.col("label") == label) & (F.col("order") <= first.agg(F.max("order")).first()[0])
+    any_order = Window.partitionBy("label").orderBy("order")
+    sample = labelled.where(within).withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= EXAMPLES).drop("place", "order")
     sample = materialize(sample, "toxicity-examples")
     used = {label: min(n, EXAMPLES) for label, n in totals.items()}
     terms = telling_terms(sample, used)
