@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once; a longer document forms a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 400_000
 
 _BYTE_BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_BASE = 0xD6E8FEB86659FD93 | 1
