@@ -44,8 +44,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_toxicity(docs: DataFrame, labels: DataFrame, learned: Column) -> toxicity.NearestExamples | None:
     """Learn toxicity from the labelled documents that ``learned`` selects."""
-    known = labels.where(learned & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "example_id"), docs)
+    return toxicity.learn_toxicity(labels.where(learned).select("doc_id", F.col("toxic").alias("label")), docs)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

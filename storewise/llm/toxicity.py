@@ -176,29 +176,35 @@ def term_rarity(corpus: DataFrame, terms: list[str]) -> np.ndarray:
     return np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
 
 
-def learn_toxicity(examples: DataFrame, corpus: DataFrame) -> NearestExamples | None:
-    """Build the index from a bounded sample of ``examples``: ``example_id``, ``text`` and ``label`` (0 or 1).
+def learn_toxicity(labels: DataFrame, corpus: DataFrame) -> NearestExamples | None:
+    """Build the index from a bounded sample of ``labels``: ``doc_id`` and ``label`` (0 or 1).
 
-    Document frequencies cover all of ``corpus``, which needs ``text``. Rows
-    with a null or other label are left out; None if no label is left.
+    ``corpus`` needs ``doc_id`` and ``text``; document frequencies cover all of
+    it. Rows with a null or other label or without a document are left out, and
+    repeated ones count once; of several texts with one id, the first in order
+    counts. None if no label is left.
     """
-    labelled = examples.select("example_id", F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int")).where("label in (0, 1)")
-    labelled = labelled.withColumn("order", F.xxhash64("example_id", "text"))
-    totals = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    known = labels.select("doc_id", F.col("label").cast("int")).where("label in (0, 1)").distinct()
+    known = known.join(corpus.select("doc_id"), "doc_id", "left_semi").withColumn("order", F.xxhash64("doc_id"))
+    known = materialize(known, "labelled-documents")
+    totals = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not totals:
         return None
     within = F.lit(False)
     for label in totals:
-        # Hashes alone tell where the sample ends, so only its own texts are shuffled.
-        first = labelled.where(F.col("label") == label).select("order").orderBy("order").limit(EXAMPLES)
+        # Hashes alone tell where the sample ends.
+        first = known.where(F.col("label") == label).select("order").orderBy("order").limit(EXAMPLES)
         within |= (F.col("label") == label) & (F.col("order") <= first.agg(F.max("order")).first()[0])
-    any_order = Window.partitionBy("label").orderBy("order")
-    sample = labelled.where(within).withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= EXAMPLES).drop("place", "order")
+    any_order = Window.partitionBy("label").orderBy("order", "doc_id")
+    chosen = known.where(within).withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= EXAMPLES).select("doc_id", "label")
+    # At most EXAMPLES rows per label are sent to the texts, which are not shuffled.
+    texts = corpus.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = texts.groupBy(F.col("doc_id").alias("example_id"), "label").agg(F.min("text").alias("text"))
     sample = materialize(sample, "toxicity-examples")
     used = {label: min(n, EXAMPLES) for label, n in totals.items()}
     terms = telling_terms(sample, used)
     vectors = TermVectors(terms, term_rarity(corpus, terms) if terms else np.zeros(0))
-    shared = examples.sparkSession.sparkContext.broadcast(vectors)
+    shared = corpus.sparkSession.sparkContext.broadcast(vectors)
 
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

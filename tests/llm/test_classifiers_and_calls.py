@@ -47,7 +47,7 @@ def test_toxicity_of_unseen_texts(spark):
                 words[3:3] = ["grumpf" + rng.choice(["", "en", "ig", "ler"]) for _ in range(2)]
             yield i, " ".join(words), int(i % 5 == 0)
 
-    examples = spark.createDataFrame([*rows(0, 400), (900, None, 0), (901, "x", None)], "example_id long, text string, label int")
+    examples = spark.createDataFrame([*rows(0, 400), (900, None, 0), (901, "x", None)], "doc_id long, text string, label int")
     docs = spark.createDataFrame([*rows(1000, 200), (2, None, 0), (3, "", 0)], "doc_id long, text string, label int")
     index = learn_toxicity(examples, examples)
     found = docs.withColumn("found", toxicity_of("text", index, docs)).collect()
@@ -60,7 +60,7 @@ def test_toxicity_of_unseen_texts(spark):
 def test_nearest_examples_are_exact(spark):
     rng = random.Random(3)
     rows = [(i, text(rng, "aa" if i % 2 else "bb", 8), i % 2) for i in range(300)]
-    index = learn_toxicity(spark.createDataFrame(rows, "example_id long, text string, label int"), spark.createDataFrame(rows, "example_id long, text string, label int"))
+    index = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"), spark.createDataFrame(rows, "doc_id long, text string, label int"))
     for _, words, _ in rows[:40]:
         terms, weights = index.vectors.vector(index.vectors.counts(words))
         if len(terms):
