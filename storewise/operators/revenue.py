@@ -56,22 +56,34 @@ def top_products_per_category(enriched: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("category", F.col("position").cast("int"), "product_name", "orders", "revenue")
 
 
+def in_ranges(df: DataFrame, order: Sequence[Column], job: str) -> DataFrame:
+    """``df`` written in sorted ranges of about equal size; ``_range`` numbers them in that order."""
+    return materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), job)
+
+
 def nearest_rank_percentiles(
     values: DataFrame, group: str, value: str, quantiles: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Exact nearest-rank percentiles per group: the smallest value with at least ``q*n`` values at or below it.
 
-    Values are first counted per (group, value) with partial aggregation, so
-    the sorted running count per group covers distinct values only, a number
-    bounded by the value domain rather than the row count. ``quantiles`` pairs
-    an output name with the quantile as decimal text (``"0.5"``), so that
-    ``q*n`` is exact.
+    Distinct values are counted and dealt into sorted ranges. Each range runs
+    its own count on from the total of the ranges before it, so a large group
+    spreads over many tasks. ``quantiles`` pairs an output name with the
+    quantile as decimal text (``"0.5"``), so that ``q*n`` is exact.
     """
     counted = values.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("_k"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = counted.withColumn("_cum", F.sum("_k").over(w)).withColumn(
-        "_n", F.sum("_k").over(Window.partitionBy(group))
+    counted = in_ranges(counted, [F.col(group), F.col(value)], "value-counts")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = counted.groupBy(group, "_range").agg(F.sum("_k").alias("_in"))
+    before = per_range.select(
+        F.col(group).alias("_g"),
+        F.col("_range").alias("_r"),
+        F.coalesce(F.sum("_in").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_in").over(Window.partitionBy(group)).alias("_n"),
     )
+    w = Window.partitionBy(group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counted.join(before, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_range") == F.col("_r")))
+    running = running.withColumn("_cum", F.sum("_k").over(w) + F.col("_before"))
     picks = []
     for name, q in quantiles:
         need = F.ceil(F.lit(q).cast("decimal(10,6)") * F.col("_n").cast("decimal(20,0)"))
