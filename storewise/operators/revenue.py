@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from storewise.catalog import materialize
-from storewise.functions.expressions import iso_date, mean_money, money_sum, nan_to_null, safe_ratio
+from storewise.functions.expressions import MONEY, iso_date, mean_money, money_sum, nan_to_null, safe_ratio
 from storewise.operators.orders import revenue_orders
 from storewise.operators.sizing import broadcast_if_small
 
@@ -436,3 +436,38 @@ def category_drift(enriched: DataFrame) -> DataFrame:
         "tv_distance",
         F.col("_top.category").alias("top_mover"),
     )
+
+
+def product_abc_classes(enriched: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Class A, B or C for every product name by its place in cumulative revenue, to set stocking effort.
+
+    A name is in class A while the names before it bring less than
+    ``a_percent`` of all revenue, in B while they bring less than
+    ``b_percent``. Names are ranked within sorted ranges, and each range runs
+    on from those before it, so no task holds them all.
+    """
+    revenue = F.coalesce(F.sum(F.col("total_amount").cast(MONEY)), F.lit(0)).cast("decimal(28,2)")
+    names = revenue_orders(enriched).groupBy("product_name").agg(revenue.alias("_revenue"))
+    order = [F.desc("_revenue"), F.asc_nulls_first("product_name")]
+    ranged = in_ranges(names, order, "product-revenue")
+    # One row per range.
+    per_range = ranged.groupBy("_range").agg(F.count("*").alias("_names"), F.sum("_revenue").alias("_in"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_range.select(
+        "_range",
+        F.coalesce(F.sum("_names").over(earlier), F.lit(0)).alias("_names_before"),
+        F.coalesce(F.sum("_in").over(earlier), F.lit(0)).alias("_revenue_before"),
+        F.sum("_in").over(Window.partitionBy()).alias("_total"),
+    )
+    within = Window.partitionBy("_range").orderBy(*order)
+    own = F.coalesce(F.sum("_revenue").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = ranged.join(before, "_range").select(
+        "product_name",
+        F.col("_revenue").cast("double").alias("revenue"),
+        (F.row_number().over(within) + F.col("_names_before")).cast("long").alias("position"),
+        (own + F.col("_revenue_before")).alias("_before"),
+        "_total",
+    )
+    share = F.col("_before") * 100
+    abc = F.when(share < F.col("_total") * a_percent, "A").when(share < F.col("_total") * b_percent, "B").otherwise("C")
+    return ranked.select("product_name", "revenue", "position", F.col("_before").cast("double").alias("revenue_before"), abc.alias("abc_class"))

@@ -35,6 +35,10 @@ def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.order_value_percentiles(_enriched(spark, root))
 
 
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    return ops.product_abc_classes(_enriched(spark, root))
+
+
 def order_value_outliers(spark: SparkSession, root: str) -> DataFrame:
     return ops.order_value_outliers(_enriched(spark, root))
 
@@ -144,6 +148,24 @@ SELECT category, any_value(n)::BIGINT AS n, min(x) AS min_value,
 FROM v GROUP BY category"""
 )
 
+PRODUCT_ABC_CLASSES_SQL = (
+    "WITH"
+    + ENRICHED_ORDERS_SQL
+    + """,
+names AS (
+  SELECT product_name, coalesce(sum(total_amount::DECIMAL(18,2)), 0)::DECIMAL(28,2) AS r
+  FROM revenue_orders GROUP BY product_name),
+ranked AS (
+  SELECT product_name, r, row_number() OVER (ORDER BY r DESC, product_name NULLS FIRST) AS position,
+         coalesce(sum(r) OVER (ORDER BY r DESC, product_name NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b,
+         sum(r) OVER () AS t
+  FROM names)
+SELECT product_name, r::DOUBLE AS revenue, position, b::DOUBLE AS revenue_before,
+       CASE WHEN b * 100 < t * 80 THEN 'A' WHEN b * 100 < t * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked"""
+)
+
 ORDER_VALUE_OUTLIERS_SQL = (
     "WITH"
     + ENRICHED_ORDERS_SQL
