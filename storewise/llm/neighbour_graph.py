@@ -3,18 +3,24 @@
 A first neighbour graph links vectors that lie beside each other when sorted by
 strings of hash bits, for several sets of random planes. Each round then
 compares the neighbours of every vector with each other and keeps, per vector,
-the closest it has met. Links at or above the threshold join vectors to groups.
-
-A vector whose list holds nothing but links is saturated: it may have more. Its
-list is enlarged to its whole group, compared block by block, which also gives
-the exact number of links. An audit compares a bounded sample of vectors with
-all others; while it finds a link between two groups, the graph gets new planes
-and rounds.
+the closest it has met. Every compared pair at or above the threshold is a link,
+however many closer neighbours there are, and links join vectors to groups.
+
+A vector whose list holds nothing but links is saturated: copies of it may hide
+others. Saturated vectors are searched again for neighbours outside their group,
+where vectors of one group with the same hash bits stand for each other, until
+no new link appears. A link with a vector that isn't saturated needs no such
+search, since it has a place in that vector's list. The number of links is
+counted exactly within each group, block by block.
+
+An audit compares a bounded sample of vectors with all others; if it finds a
+link between two groups, the graph gets new planes and rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -46,15 +52,15 @@ def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in both], schema=_PAIR)
 
 
-def _closest(pairs: DataFrame) -> DataFrame:
-    """The closest neighbours of each vector."""
+def _closest(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The closest neighbours of each vector and all its links, with their ``place`` from 1."""
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
     distinct = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return distinct.withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place")
+    return distinct.withColumn("place", F.row_number().over(order)).where((F.col("place") <= NEIGHBOURS) | (F.col("cosine") >= threshold))
 
 
 def seed_pairs(units: DataFrame, seed: int) -> DataFrame:
-    """Vectors that lie close together in sorted orders of hash strings, with their cosines."""
+    """Vectors of different groups that lie close together in sorted orders of hash strings, with their cosines."""
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = None
@@ -67,40 +73,55 @@ def seed_pairs(units: DataFrame, seed: int) -> DataFrame:
             bits = (rows @ planes > 0).reshape(len(rows), ORDERS, BITS)
             strings = (bits.astype(np.int64) @ (1 << np.arange(BITS)[::-1])).T
             for k, own in enumerate(strings):
-                yield pa.RecordBatch.from_arrays([pa.array(own + (k << BITS)), batch["vec_id"], batch["unit"]], ["code", "vec_id", "unit"])
+                yield pa.RecordBatch.from_arrays([pa.array(own + (k << BITS)), batch["component"], batch["vec_id"], batch["unit"]], ["code", "component", "vec_id", "unit"])
 
     def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            ids, rows = batch["vec_id"].to_numpy(), matrix(batch["unit"])
-            if held is not None and len(rows):
-                ids, rows = np.concatenate([held[0], ids]), np.concatenate([held[1], rows])
+            if not len(batch):
+                continue
+            keys, rows = np.column_stack([batch[c].to_numpy() for c in ("code", "component", "vec_id")]), matrix(batch["unit"])
+            if held is not None:
+                keys, rows = np.concatenate([held[0], keys]), np.concatenate([held[1], rows])
+            # The first vector of a group with some hash bits stands for the others.
+            first = np.append(True, (keys[1:, :2] != keys[:-1, :2]).any(axis=1))
+            keys, rows = keys[first], rows[first]
             for step in range(1, min(REACH, len(rows) - 1) + 1):
-                cosine = np.einsum("ij,ij->i", rows[:-step], rows[step:])
-                yield _pairs(ids[:-step], ids[step:], cosine)
-            held = (ids[-REACH:], rows[-REACH:]) if len(rows) else held
+                apart = np.flatnonzero(keys[:-step, 1] != keys[step:, 1])
+                cosine = np.einsum("ij,ij->i", rows[apart], rows[apart + step])
+                yield _pairs(keys[apart, 2], keys[apart + step, 2], cosine)
+            held = keys[-REACH:], rows[-REACH:]
 
-    sorted_ = units.mapInArrow(codes, "code long, vec_id long, unit array<double>").repartitionByRange("code").sortWithinPartitions("code", "vec_id")
-    return sorted_.mapInArrow(beside, _PAIR_TYPES).where("a <> b")
+    coded = units.mapInArrow(codes, "code long, component long, vec_id long, unit array<double>")
+    return coded.repartitionByRange("code").sortWithinPartitions("code", "component", "vec_id").mapInArrow(beside, _PAIR_TYPES)
 
 
 def refined(graph: DataFrame, units: DataFrame) -> DataFrame:
-    """Compare the neighbours of every vector with each other.
+    """Compare the neighbours of every vector with each other, if they are of different groups.
 
     A vector that very many others name as theirs has its neighbours dealt into
     several clusters; all of them stay linked through it.
     """
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        ids, rows = table["b"].to_numpy(), matrix(table["unit"])
-        first, second = np.triu_indices(len(ids), 1)
+        ids, own, rows = table["b"].to_numpy(), table["component"].to_numpy(), matrix(table["unit"])
+        first, second = np.nonzero(np.triu(own[:, None] != own, 1))
         return pa.Table.from_batches([_pairs(ids[first], ids[second], (rows @ rows.T)[first, second])])
 
     around = graph.select("a", "b").union(graph.select("b", "a")).distinct()
     dealt = around.join(around.groupBy("a").agg(F.count("*").alias("n")), "a")
     cluster = F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / CLUSTER)).alias("cluster")
     dealt = dealt.select("a", "b", cluster).join(units.withColumnRenamed("vec_id", "b"), "b")
-    return dealt.groupBy("a", "cluster").applyInArrow(compare, _PAIR_TYPES).where("a <> b")
+    return dealt.groupBy("a", "cluster").applyInArrow(compare, _PAIR_TYPES)
+
+
+def neighbour_graph(units: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """The closest neighbours of each vector outside its ``component``, and all links met on the way."""
+    graph = materialize(_closest(seed_pairs(units, seed), threshold), "neighbour-graph")
+    for _ in range(ROUNDS):
+        met = refined(graph.where(F.col("place") <= NEIGHBOURS), units)
+        graph = materialize(_closest(graph.drop("place").union(met), threshold), "neighbour-graph")
+    return graph
 
 
 def count_links(groups: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
@@ -158,19 +179,27 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     units = comparable(vectors).withColumn("length", length)
     units = materialize(units.select("vec_id", F.transform("embedding", lambda x: x / F.col("length")).alias("unit")), "unit-vectors")
-    links = None
+    alone = units.withColumn("component", F.col("vec_id"))
+    is_link = F.col("cosine") >= threshold
+    links, seeds = None, count()
     for audit in range(MOST_AUDITS):
-        seeds = seed_pairs(units, audit)
-        graph = materialize(_closest(seeds), "neighbour-graph")
-        for _ in range(ROUNDS):
-            graph = materialize(_closest(graph.union(refined(graph, units))), "neighbour-graph")
-        found = graph.where(F.col("cosine") >= threshold)
+        graph = neighbour_graph(alone, threshold, next(seeds))
+        found = graph.where(is_link).select("a", "b")
         links = found if links is None else links.union(found)
-        groups = connected_components(links.select("a", "b"))
+        groups = connected_components(links)
+        saturated = graph.where(is_link & (F.col("place") == NEIGHBOURS)).select(F.col("a").alias("vec_id"))
+        saturated = materialize(units.join(saturated, "vec_id"), "saturated-vectors")
+        while not saturated.isEmpty():
+            grouped = saturated.join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
+            found = neighbour_graph(grouped, threshold, next(seeds)).where(is_link).select("a", "b")
+            if found.isEmpty():
+                break
+            links = links.union(found)
+            groups = connected_components(links)
         missed = materialize(missed_links(units, groups, threshold, audit), "missed-links")
         if missed.isEmpty():
             break
-        links = links.union(missed)
+        links = links.union(missed.select("a", "b"))
     counts = count_links(groups, units, threshold)
     labelled = vectors.select(F.col("vec_id").cast("long")).join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
     component = F.coalesce("component", "vec_id")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from storewise.llm import neighbour_graph
 from storewise.llm.components import connected_components
 from storewise.llm.neighbour_graph import near_duplicate_vectors
 from storewise.llm.prefix_forest import nearest_neighbours
@@ -104,6 +105,21 @@ def test_vector_links_match_all_pairs(spark, vectors):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (9000, 9100, 9200, 9300))
 
 
+def test_groups_of_many_copies_are_linked(spark, monkeypatch):
+    """Copies that fill a vector's list don't hide its links with other copies; the search finds them without an audit."""
+    monkeypatch.setattr(neighbour_graph, "missed_links", lambda units, *_: units.sparkSession.createDataFrame([], "a long, b long, cosine double"))
+    rng = np.random.default_rng(5)
+    rows = []
+    for _ in range(10):
+        # Made-up centres: the second has a cosine of 0.96 with the first.
+        first, other = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        for centre in (first, 0.96 * first + 0.28 * other):
+            rows += [(centre + rng.normal(scale=1e-4, size=32)).tolist() for _ in range(20)]
+    table = spark.createDataFrame([*enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in near_duplicate_vectors(table).collect()}
+    assert found == {i: (i // 40 * 40, 39) for i in range(len(rows))}
+
+
 def test_nearest_neighbours_find_the_true_ones(spark, vectors):
     table = spark.createDataFrame([(*v, 1) for v in vectors], "vec_id long, embedding array<double>, rank int")
     rows = nearest_neighbours(table, table.where("vec_id % 10 = 0"), k=5).collect()
