@@ -13,8 +13,8 @@ no new link appears. A link with a vector that isn't saturated needs no such
 search, since it has a place in that vector's list. The number of links is
 counted exactly within each group, block by block.
 
-An audit compares a bounded sample of vectors with all others; if it finds a
-link between two groups, the graph gets new planes and rounds.
+An audit compares a bounded sample of vectors with all others; while it finds a
+link between two groups, that joins them and the graph gets new planes and rounds.
 """
 
 from __future__ import annotations
@@ -41,7 +41,6 @@ ROUNDS = 2
 CLUSTER = 64
 BLOCK = 2_000
 AUDITED = 256
-MOST_AUDITS = 4
 
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
 _PAIR_TYPES = "a long, b long, cosine double"
@@ -182,7 +181,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     alone = units.withColumn("component", F.col("vec_id"))
     is_link = F.col("cosine") >= threshold
     links, seeds = None, count()
-    for audit in range(MOST_AUDITS):
+    # Each audit that isn't the last joins groups, so there is a last one.
+    for audit in count():
         graph = neighbour_graph(alone, threshold, next(seeds))
         found = graph.where(is_link).select("a", "b")
         links = found if links is None else links.union(found)

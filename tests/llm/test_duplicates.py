@@ -120,6 +120,24 @@ def test_groups_of_many_copies_are_linked(spark, monkeypatch):
     assert found == {i: (i // 40 * 40, 39) for i in range(len(rows))}
 
 
+def test_links_found_by_every_audit_count(spark, monkeypatch):
+    """Audits go on until one finds nothing, and what the last ones found joins groups too."""
+    audits = []
+
+    def missed(units, groups, threshold, seed):
+        audits.append(seed)
+        new = [(seed, seed + 1, 0.96)] if seed < 5 else []
+        return units.sparkSession.createDataFrame(new, "a long, b long, cosine double")
+
+    monkeypatch.setattr(neighbour_graph, "missed_links", missed)
+    monkeypatch.setattr(neighbour_graph, "seed_pairs", lambda units, seed: units.sparkSession.createDataFrame([], "a long, b long, cosine double"))
+    # Made-up vectors on an arc: each is linked with the one before and the one after.
+    table = spark.createDataFrame([(i, [float(np.cos(i / 4)), float(np.sin(i / 4))]) for i in range(6)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in near_duplicate_vectors(table).collect()}
+    assert found == {i: (0, 1 if i in (0, 5) else 2) for i in range(6)}
+    assert len(audits) == 6
+
+
 def test_nearest_neighbours_find_the_true_ones(spark, vectors):
     table = spark.createDataFrame([(*v, 1) for v in vectors], "vec_id long, embedding array<double>, rank int")
     rows = nearest_neighbours(table, table.where("vec_id % 10 = 0"), k=5).collect()
