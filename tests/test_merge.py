@@ -98,6 +98,28 @@ def test_incremental_ignores_redeliveries_in_later_batches(spark, odd_dir, scrat
     _same(got, ops.enriched_orders(raw))
 
 
+def test_incremental_takes_orders_that_arrive_later_on_the_newest_day(spark, scratch):
+    # Made-up orders; B's first record arrives after a later one, and the last comes a day later.
+    rows = [
+        (order, "2025-01-01", "c1", "x", "p", price, 1, "card", "completed", "X", f"2025-01-{at}", seq)
+        for order, price, at, seq in [
+            ("A", 1.0, "02 08:00:00", 1), ("B", 2.0, "02 09:00:00", 3), ("C", 3.0, "02 12:00:00", 4),
+            ("B", 4.0, "02 08:30:00", 2), ("A", 5.0, "02 13:00:00", 5), ("D", 6.0, "02 14:00:00", 6), ("E", 7.0, "03 08:00:00", 7),
+        ]
+    ]
+    table = os.path.join(scratch, "growing")
+    for arrived, taken in ((2, 1), (6, 1), (7, 2)):
+        raw = spark.createDataFrame(
+            rows[:arrived],
+            "order_id string, order_date string, customer_id string, category string, product_name string, "
+            "unit_price double, quantity bigint, payment_method string, status string, shipping_city string, "
+            "ingested_at string, ingest_seq bigint",
+        ).withColumn("ingested_at", F.col("ingested_at").cast("timestamp_ntz"))
+        assert merge.run_incremental_orders(spark, raw, table) == taken
+        assert merge.run_incremental_orders(spark, raw, table) == 0
+        _same(merge.incremental_enriched(spark, table), ops.enriched_orders(raw))
+
+
 def test_jobs_rerun_write_the_same(spark, small_dir):
     a = jobs.order_etl_job(spark, small_dir).collect()
     b = jobs.order_etl_job(spark, small_dir).collect()
