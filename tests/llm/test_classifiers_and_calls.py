@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from storewise.llm.language_id import language_of, learn_languages
+from storewise.llm.language_id import ORDER, language_of, learn_languages
 from storewise.llm.tool_calls import canonical_json, link_tool_calls
 from storewise.llm.toxicity import learn_toxicity, toxicity_of
 
@@ -36,6 +36,18 @@ def test_languages_of_unseen_texts(spark):
     assert docs.select(language_of("text", None, docs).alias("x")).where("x.lang = 'und'").count() == docs.count()
 
 
+def test_language_models_hold_every_run(spark):
+    rng = random.Random(4)
+    # Made-up words with so many different runs of letters that most occur once.
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(60_000)]
+    rows = [(" ".join(words[i : i + 1000]), "aa") for i in range(0, len(words), 1000)]
+    models = learn_languages(spark.createDataFrame(rows, "text string, lang string")).models
+    padded = [f"\x02{word}\x03" for word in words]
+    runs = {word[i : i + ORDER] for word in padded for i in range(len(word) - ORDER + 1)}
+    # The last key stands for unknown runs.
+    assert len(models.keys[-1]) - 1 == len(runs)
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(2)
 
