@@ -1,10 +1,9 @@
-"""Near-duplicate texts by a grouped prefix join on word shingles.
+"""Near-duplicate texts by a prefix join on sets of word shingles.
 
 A text's set holds the distinct runs of so many consecutive words. Sorted by
 how rare they are, two sets that overlap enough share a shingle among the first
-of each, its prefix. Texts with identical prefixes and sizes form one group and
-texts with identical sets one unit of it, so copies are handled once. Units that
-share a prefix shingle are compared by size and by a bitmap that bounds how much
+of each, its prefix. Texts with identical sets form one unit, so copies are
+handled once. Units that share a prefix shingle are compared by size and by a bitmap that bounds how much
 two sets can overlap; what passes is verified on the texts.
 
 Links only matter for how they connect units. So every unit is first compared
@@ -215,7 +214,7 @@ def near_duplicate_texts(docs: DataFrame, words_each: int = 5, percent: int = 75
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     signed = materialize(signatures(texts, words_each, percent), "shingle-signatures")
     sound = signed.where("size > 0 and doc_id is not null")
-    # Groups of one prefix and size, split into units of one set.
+    # Texts with identical sets form one unit.
     units = sound.groupBy("start", "size", "whole").agg(F.min("doc_id").alias("unit"), F.count("*").alias("copies"))
     units = materialize(units, "shingle-units")
     copies = sound.join(units.where("copies > 1"), ["start", "size", "whole"]).select(F.col("doc_id").alias("a"), F.col("unit").alias("b"))
