@@ -64,6 +64,12 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "storewise", "scratch", f"{job}-{uuid.uuid4().hex}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made itself and that nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what a previous run wrote."""
     writer = df.write.mode("overwrite")

@@ -242,3 +242,31 @@ def supplier_restock_delay(facts: DataFrame) -> DataFrame:
         F.avg("promised").alias("avg_lead_time_days"),
         (F.count_if(F.col("days") <= F.col("promised")) / F.count("*")).alias("in_time_share"),
     )
+
+
+def stock_below_cost(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs whose stock cost more than the catalogue price in force, with the days and the largest loss of one day.
+
+    Price versions and stock days are stacked per product, and each version's
+    price is carried forward to the days that follow it, its own included. A
+    product has at most one row per supplier and day there, so no window grows with the
+    deliveries. Days without a version, or with a negative or NaN price or a
+    NaN cost, are no loss.
+    """
+    versions = products.select("product_id", F.to_date("updated_at").alias("day"), "updated_at", "base_price").where("product_id IS NOT NULL")
+    prices = versions.groupBy("product_id", "day").agg(F.max_by("base_price", "updated_at").alias("price"))
+    stock = pair_days(facts).where((F.col("stock_quantity") > 0) & ~F.isnan("unit_cost")).select(
+        *PAIR, F.col("snapshot_day").alias("day"), "stock_quantity", "unit_cost"
+    )
+    stacked = stock.withColumn("version", F.lit(None).cast("struct<price:double>")).unionByName(
+        prices.select("product_id", "day", F.struct("price").alias("version")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("product_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    price = F.last("version", ignorenulls=True).over(so_far)["price"]
+    priced = stacked.withColumn("price", price).where((F.col("stock_quantity") > 0) & (F.col("price") >= 0) & (F.col("unit_cost") > F.col("price")))
+    return priced.groupBy(*PAIR).agg(
+        F.count("*").alias("loss_days"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.max(F.col("stock_quantity") * (F.col("unit_cost") - F.col("price"))).alias("max_loss"),
+    )

@@ -21,7 +21,6 @@ from storewise.functions.expressions import (
     money_sum,
     nan_to_null,
 )
-from storewise.schemas import RAW_ORDER_COLUMNS
 
 REVENUE_STATUSES = ("completed", "pending")
 FIRST_ORDER = ("ingested_at", "ingest_seq")
@@ -277,7 +276,3 @@ def order_run_stats(raw: DataFrame, enriched: DataFrame) -> DataFrame:
         "cities",
         "total_revenue",
     )
-
-
-def raw_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_ORDER_COLUMNS)

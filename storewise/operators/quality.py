@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,7 @@ class Check:
     ``metrics`` maps unique aliases to aggregate expressions; ``result`` maps
     a column accessor for those aliases to the result-field columns.
     ``prepare`` may add helper columns (for example a join flag) first.
+    Checks that judge single rows say which ones fail in ``failing``.
     """
 
     name: str
@@ -51,7 +52,7 @@ class Check:
     result: Callable[[Callable[[str], Column]], dict[str, Column]]
     prepare: Callable[[DataFrame], DataFrame] | None = None
     scan_free: bool = False
-    extra: dict = field(default_factory=dict)
+    failing: Column | None = None
 
 
 def py_number(v) -> str:
@@ -59,18 +60,6 @@ def py_number(v) -> str:
     return repr(v) if isinstance(v, float) else str(v)
 
 
-def _fmt_fixed(c: Column, places: int) -> Column:
-    """A share from 0 to 1 with fixed decimals, rounded by its exact binary value, exact ties to even."""
-    one, scale = F.lit(2**60).cast("decimal(20,0)"), 10**places
-    # In units of 2**-60 the share is a whole number, and all that follows is exact.
-    scaled = (c * F.lit(float(2**60))).cast("long").cast("decimal(20,0)") * F.lit(scale).cast("decimal(6,0)")
-    rest = scaled % one
-    whole = ((scaled - rest) / one).cast("long")
-    half = F.lit(2**59).cast("decimal(20,0)")
-    rounded = whole + F.when((rest > half) | ((rest == half) & (whole % 2 == 1)), 1).otherwise(0)
-    return F.format_string(f"%d.%0{places}d", F.floor(rounded / scale).cast("long"), rounded % scale)
-
-
 def _is_float(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (DoubleType, FloatType))
 
@@ -112,17 +101,19 @@ def completeness(df: DataFrame, column: str, table_name: str = "unknown", thresh
     def result(m):
         rate = _rate(m(missing), m(rows))
         score = F.when(m(rows) > 0, F.lit(1.0) - rate).otherwise(F.lit(0.0))
+        # format_number rounds by the exact binary value, ties to even.
         return {
             "passed": score >= F.lit(float(threshold)),
             "records_checked": m(rows),
             "records_failed": m(missing),
             "failure_rate": rate,
             "details": F.concat(
-                F.lit("completeness="), _fmt_fixed(score, 3), F.lit(f", threshold={py_number(threshold)}")
+                F.lit("completeness="), F.format_number(score, 3), F.lit(f", threshold={py_number(threshold)}")
             ),
         }
 
-    return Check(name, table_name, {rows: F.count(F.lit(1)), missing: F.count_if(_missing(df, column))}, result)
+    absent = _missing(df, column)
+    return Check(name, table_name, {rows: F.count(F.lit(1)), missing: F.count_if(absent)}, result, failing=absent)
 
 
 def uniqueness(df: DataFrame, column: str, table_name: str = "unknown") -> Check:
@@ -173,6 +164,7 @@ def value_range(
     else:
         tail = "no bounds specified"
     rows, failed = _fresh("n"), _fresh("f")
+    outside = F.coalesce(outside, F.lit(False))
 
     def result(m):
         return {
@@ -183,21 +175,19 @@ def value_range(
             "details": F.concat(m(failed).cast("string"), F.lit(f" out-of-range values; {tail}")),
         }
 
-    return Check(
-        name, table_name, {rows: F.count(F.lit(1)), failed: F.count_if(F.coalesce(outside, F.lit(False)))}, result
-    )
+    return Check(name, table_name, {rows: F.count(F.lit(1)), failed: F.count_if(outside)}, result, failing=outside)
 
 
 def referential_integrity(
-    df: DataFrame, column: str, reference: DataFrame, reference_column: str, table_name: str = "unknown"
+    df: DataFrame, column: str, reference: DataFrame | None, reference_column: str | None, table_name: str = "unknown"
 ) -> Check:
-    """Child rows whose key is null or matches no non-null parent key.
+    """Child rows whose key is null or matches no non-null parent key; without a parent, the column isn't found.
 
     The child is left-joined to the parent's distinct keys, so child rows are
     neither dropped nor multiplied and each orphan row counts once.
     """
     name = f"referential_integrity({column})"
-    if column not in df.columns or reference_column not in reference.columns:
+    if column not in df.columns or reference is None or reference_column not in reference.columns:
         return _not_found(column, name, table_name)
     flag = _fresh("ref")
     keys = reference.select(F.col(reference_column).alias(flag)).where(F.col(flag).isNotNull()).distinct()
@@ -216,12 +206,14 @@ def referential_integrity(
             "details": F.concat(m(orphans).cast("string"), F.lit(" orphan records (not in reference)")),
         }
 
+    orphan = F.col(flag).isNull()
     return Check(
         name,
         table_name,
-        {rows: F.count(F.lit(1)), orphans: F.count_if(F.col(flag).isNull())},
+        {rows: F.count(F.lit(1)), orphans: F.count_if(orphan)},
         result,
         prepare=prepare,
+        failing=orphan,
     )
 
 
@@ -306,24 +298,41 @@ def run_checks(
     """Evaluate checks on one table with one aggregation; one row per check.
 
     The row order is given by ``check_seq``: ``first_seq`` onward, or the
-    explicit ``seqs``.
+    explicit ``seqs``, which may be any longs.
     """
-    prepared = df
-    for chk in checks:
-        if chk.prepare is not None:
-            prepared = chk.prepare(prepared)
+    prepared = prepare_rows(df, checks)
     metrics = {alias: expr for chk in checks for alias, expr in chk.metrics.items()}
     if metrics:
         wide = prepared.agg(*[expr.alias(alias) for alias, expr in metrics.items()])
     else:
         wide = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    numbers, kind = (range(first_seq, first_seq + len(checks)), "int") if seqs is None else (seqs, "long")
+    return result_rows(wide, checks, numbers, kind)
+
+
+def verdicts(df: DataFrame, checks: Sequence[Check]) -> list[bool]:
+    """Whether each check passes, from one aggregation; one row reaches the driver."""
+    metrics = {alias: expr for chk in checks for alias, expr in chk.metrics.items()}
+    wide = prepare_rows(df, checks).agg(F.count("*"), *[expr.alias(alias) for alias, expr in metrics.items()])
+    return list(wide.select(*[chk.result(F.col)["passed"].alias(f"_{i}") for i, chk in enumerate(checks)]).first())
+
+
+def prepare_rows(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """``df`` with the helper columns that its checks need."""
+    for chk in checks:
+        if chk.prepare is not None:
+            df = chk.prepare(df)
+    return df
+
+
+def result_rows(wide: DataFrame, checks: Sequence[Check], numbers: Sequence[int], kind: str = "int", keys: Sequence[str] = ()) -> DataFrame:
+    """One row per check for each row of ``wide``, which holds the checks' metrics and, if grouped, ``keys``."""
     structs = []
-    numbers = list(seqs) if seqs is not None else range(first_seq, first_seq + len(checks))
     for seq, chk in zip(numbers, checks):
         fields = chk.result(F.col)
         structs.append(
             F.struct(
-                F.lit(seq).cast("int").alias("check_seq"),
+                F.lit(seq).cast(kind).alias("check_seq"),
                 F.lit(chk.name).alias("check_name"),
                 F.lit(chk.table_name).alias("table_name"),
                 fields["passed"].cast("boolean").alias("passed"),
@@ -333,7 +342,7 @@ def run_checks(
                 fields["details"].cast("string").alias("details"),
             )
         )
-    return wide.select(F.inline(F.array(*structs)))
+    return wide.select(*keys, F.inline(F.array(*structs)))
 
 
 def run_single(df: DataFrame, chk: Check) -> DataFrame:
@@ -454,7 +463,7 @@ def report_lines(results: DataFrame) -> DataFrame:
         F.lit("/"),
         F.col("records_checked").cast("string"),
         F.lit(" failed ("),
-        _fmt_fixed(F.col("failure_rate") * 100, 2),
+        F.format_number(F.col("failure_rate") * 100, 2),
         F.lit("%) — "),
         F.col("details"),
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storewise.catalog import read_table
+from storewise.catalog import read_stored, read_table
 from storewise.operators import approx
 from storewise.operators import orders as ops
 
@@ -37,7 +37,7 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_column_profile(_raw(spark, root))
+    return approx.approx_column_profile(read_stored(spark, root, "raw_orders"))
 
 
 def sample_orders_stratified(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storewise.catalog import read_table
-from storewise.operators import forecast, models
+from storewise.operators import forecast, models, recommend
 from storewise.operators import orders as ops
 from storewise.plans.orders import ENRICHED_ORDERS_SQL
 
@@ -44,6 +44,11 @@ def return_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.return_risk(_enriched(spark, root)).scored
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Five products for each customer that they haven't bought, learned from what similar customers bought."""
+    return recommend.recommend_products(_enriched(spark, root))
+
+
 REVENUE_EXP_SMOOTHING_SQL = (
     "WITH RECURSIVE"
     + ENRICHED_ORDERS_SQL.replace("revenue_orders AS (", "revenue_rows AS (")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from storewise.catalog import job_dir, materialize, read_table, write_table
 from storewise.functions.expressions import money_sum
-from storewise.operators import merge
+from storewise.operators import merge, publish
 from storewise.operators import orders as ops
+from storewise.operators import quality as dq
 from storewise.operators import warehouse as wh
 from storewise.plans import orders as order_sql
 from storewise.plans import warehouse as warehouse_sql
@@ -125,6 +126,40 @@ def warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     return run_warehouse_job(spark, star, job_dir(spark, "warehouse", root))
 
 
+PUBLISHED_COLUMNS = (
+    "table_name string, set_name string, n_rows long, checks long, passed_checks long, pass_rate double, published boolean"
+)
+
+
+def table_sets(raw: DataFrame, star: wh.StarSchema) -> list[publish.TableSet]:
+    """The two sets that readers get: cleaned orders and the star schema, each with its audit.
+
+    Orders may fail a check now and then; the star schema must pass all of its own.
+    """
+    return [
+        publish.TableSet(
+            "orders",
+            {"cleaned_orders": ops.enriched_orders(raw)},
+            lambda t: dq.order_suite(t["cleaned_orders"], "cleaned_orders"),
+            lambda pass_rate: pass_rate > 0.8,
+        ),
+        publish.TableSet("warehouse", vars(star), lambda t: dq.warehouse_suite(t["dim_products"], t["dim_suppliers"], t["fact_inventory"]), lambda pass_rate: pass_rate == 1),
+    ]
+
+
+def audited_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage cleaned orders and the star schema, audit them, and publish each set that passes.
+
+    Readers get the published tables with :func:`storewise.operators.publish.read_published`.
+    """
+    star = wh.StarSchema(*(read_table(spark, root, name) for name in ("dim_products", "dim_suppliers", "fact_inventory")))
+    out_dir = job_dir(spark, "published", root)
+    rows = []
+    for table_set in table_sets(read_table(spark, root, "raw_orders"), star):
+        rows += publish.audit_and_publish(spark, table_set, os.path.join(out_dir, table_set.name))
+    return spark.createDataFrame(rows, PUBLISHED_COLUMNS)
+
+
 def orders_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into its lasting current-orders table, then clean and enrich the current state."""
     table_dir = os.path.join(job_dir(spark, "orders_upsert", root), "orders_current")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from storewise.catalog import job_dir, read_stored, write_table
+from storewise.catalog import job_dir, read_stored, read_table, write_table
 from storewise.operators import orders as order_ops
 from storewise.operators import quality as dq
+from storewise.operators import rules
+from storewise.operators.inventory import classify_snapshots
+from storewise.operators.spelling import spelling_map
+from storewise.operators.warehouse import products_latest
 from storewise.plans.orders import ENRICHED_ORDERS_SQL, valid_date_sql
 
 # As-of time of the freshness checks, so that reruns give the same verdict.
@@ -93,58 +96,62 @@ def dq_report_lines(spark: SparkSession, root: str) -> DataFrame:
     return dq.report_lines(dq_order_suite(spark, root))
 
 
-# Rule-driven run -----------------------------------------------------------
+def value_spelling_map(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of the same text in the order feed, each with the one to use instead."""
+    return spelling_map(read_stored(spark, root, "raw_orders"))
 
 
-def rule_check(rule, table: DataFrame, tables: dict[str, DataFrame], as_of: str) -> dq.Check:
-    """Turn one rule row into a check on its table."""
-    kind, column, name = rule["check_type"], rule["column_name"], rule["table_name"]
-    if kind == "schema":
-        return dq.schema(table, list(rule["expected_columns"] or []), name)
-    if kind == "completeness":
-        return dq.completeness(table, column, name, rule["threshold"])
-    if kind == "uniqueness":
-        return dq.uniqueness(table, column, name)
-    if kind == "value_range":
-        return dq.value_range(table, column, rule["min_val"], rule["max_val"], name)
-    if kind == "referential_integrity":
-        return dq.referential_integrity(table, column, tables[rule["ref_table"]], rule["ref_column"], name)
-    if kind == "freshness":
-        return dq.freshness(table, column, rule["max_age_days"], as_of, name)
-    raise ValueError(f"unknown check type {kind!r} in rule {rule['rule_id']}")
+# Rule-driven runs ----------------------------------------------------------
 
 
-def rules_results(spark: SparkSession, root: str, rules: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Evaluate every rule against the tables it names, one row per rule.
-
-    The rules table is configuration (a handful of rows) and is read on the
-    driver to build the plan; the checks on each named table are then fused
-    into one aggregation per table, so each table is scanned once.
-    """
-    rule_rows = sorted(rules.collect(), key=lambda r: r["rule_id"])
-    needed = {r["table_name"] for r in rule_rows} | {r["ref_table"] for r in rule_rows if r["ref_table"]}
-    tables = {name: read_stored(spark, root, name) for name in sorted(needed)}
-    parts = []
-    for name in sorted({r["table_name"] for r in rule_rows}):
-        mine = [r for r in rule_rows if r["table_name"] == name]
-        checks = [rule_check(r, tables[name], tables, as_of) for r in mine]
-        parts.append(dq.run_checks(tables[name], checks, seqs=[r["rule_id"] for r in mine]))
-    results = parts[0]
-    for p in parts[1:]:
-        results = results.unionByName(p)
-    suite = F.lit(None).cast("string")
-    for r in rule_rows:
-        suite = F.when(F.col("check_seq") == r["rule_id"], F.lit(r["suite"])).otherwise(suite)
-    return results.select(
-        F.col("check_seq").cast("long").alias("rule_id"), suite.alias("suite"), *dq.RESULT_COLUMNS
-    )
+def _rules_and_tables(spark: SparkSession, root: str) -> tuple[list[Row], dict[str, DataFrame]]:
+    found = read_stored(spark, root, "dq_rules").collect()
+    return found, rules.named_tables(found, lambda name: read_stored(spark, root, name))
 
 
 def dq_rules_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run the rules table, write the check-results table and return it."""
-    results = rules_results(spark, root, read_stored(spark, root, "dq_rules"))
+    found, tables = _rules_and_tables(spark, root)
     path = os.path.join(job_dir(spark, "rules_suite", root), "check_results")
-    write_table(results.coalesce(1), path)
+    write_table(rules.run_rules(spark, found, tables, AS_OF).coalesce(1), path)
+    return spark.read.parquet(path)
+
+
+def dq_failing_values(spark: SparkSession, root: str) -> DataFrame:
+    """The values behind each failed rule, so that the source can be repaired."""
+    found, tables = _rules_and_tables(spark, root)
+    return rules.failing_values(spark, found, tables)
+
+
+INVENTORY_KEYS = {
+    ("fact_inventory", "product_id"): ("dim_products", "product_id"),
+    ("fact_inventory", "supplier_id"): ("dim_suppliers", "supplier_id"),
+}
+
+
+def accepted_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """What cleaning and validation let through of the orders and of the star schema."""
+    raw, products, suppliers, facts = (read_table(spark, root, n) for n in ("raw_orders", "dim_products", "dim_suppliers", "fact_inventory"))
+    judged = classify_snapshots(facts, products, suppliers)
+    return {
+        "cleaned_orders": order_ops.enriched_orders(raw),
+        "dim_products": products_latest(products),
+        "dim_suppliers": suppliers,
+        "fact_inventory": judged.where("reason IS NULL").select(facts.columns),
+    }
+
+
+def dq_draft_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Draft rules from accepted data, write them as a rules table and return it."""
+    out_dir = job_dir(spark, "draft_rules", root)
+    tables = {}
+    for name, table in accepted_tables(spark, root).items():
+        # Read several times while drafting.
+        path = os.path.join(out_dir, "accepted", name)
+        write_table(table, path)
+        tables[name] = spark.read.parquet(path)
+    path = os.path.join(out_dir, "dq_rules")
+    write_table(rules.draft_rules(spark, tables, INVENTORY_KEYS).coalesce(1), path)
     return spark.read.parquet(path)
 
 
@@ -266,3 +273,16 @@ DQ_REPORT_LINES_SQL = (
     + DQ_ORDER_SUITE_SQL
     + ")"
 )
+
+VALUE_SPELLING_MAP_SQL = r"""
+WITH texts AS (
+  UNPIVOT (SELECT COLUMNS(c -> c NOT IN ('unit_price', 'quantity', 'ingested_at', 'ingest_seq')) FROM raw_orders)
+  ON * INTO NAME column_name VALUE spelling),
+counted AS (
+  SELECT column_name, spelling, count(*) AS n_rows,
+         lower(regexp_replace(spelling, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')) AS plain
+  FROM texts GROUP BY column_name, spelling)
+SELECT column_name, spelling,
+       first(spelling) OVER (PARTITION BY column_name, plain ORDER BY n_rows DESC, spelling
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS preferred, n_rows
+FROM counted QUALIFY count(*) OVER (PARTITION BY column_name, plain) > 1"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storewise.catalog import read_table
+from storewise.catalog import read_stored, read_table
 from storewise.operators import orders as order_ops
 from storewise.operators import revenue as ops
 from storewise.plans.orders import ENRICHED_ORDERS_SQL, money_sum_sql, valid_date_sql
@@ -96,7 +96,7 @@ def payment_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_column_profile(spark: SparkSession, root: str) -> DataFrame:
-    return ops.column_profile(_raw(spark, root))
+    return ops.column_profile(read_stored(spark, root, "raw_orders"))
 
 
 def dq_daily_volume_anomaly(spark: SparkSession, root: str) -> DataFrame:

@@ -106,6 +106,12 @@ def supplier_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     return inv.supplier_fill_rate(s.fact_inventory, s.dim_suppliers)
 
 
+def stock_below_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Stock that cost more than the catalogue price in force on the day."""
+    s = star(spark, root)
+    return inv.stock_below_cost(s.fact_inventory, s.dim_products)
+
+
 def inventory_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write valid snapshots to ``fact_inventory`` and failing ones to ``quarantined_inventory``; return the latter."""
     s = star(spark, root)
@@ -365,3 +371,22 @@ SELECT c.supplier_id, s.name, s.country, s.reliability_score, c.n_pair_days, c.n
        c.n_in_stock_days / c.n_pair_days AS fill_rate
 FROM c LEFT JOIN dim_suppliers s ON c.supplier_id = s.supplier_id"""
 )
+
+STOCK_BELOW_COST_SQL = (
+    """
+WITH days AS (
+  SELECT product_id, supplier_id, strptime(snapshot_date, '%Y-%m-%d')::DATE AS day,
+         min(stock_quantity) AS stock, max(unit_cost) AS cost
+  FROM (SELECT * FROM fact_inventory WHERE """
+    + valid_date_sql("snapshot_date")
+    + """)
+  WHERE product_id IS NOT NULL AND stock_quantity IS NOT NULL GROUP BY ALL
+), priced AS (
+  SELECT *, (SELECT arg_max(base_price, updated_at) FROM dim_products p
+             WHERE p.product_id = d.product_id AND p.updated_at::DATE <= d.day) AS price
+  FROM days d
+)
+SELECT product_id, supplier_id, count(*) AS loss_days, min(day) AS first_date, max(day) AS last_date,
+       max(stock * (cost - price)) AS max_loss
+FROM priced WHERE stock > 0 AND price >= 0 AND NOT isnan(price) AND NOT isnan(cost) AND cost > price GROUP BY ALL"""
+)

@@ -95,5 +95,15 @@ CHECK_RESULT = _struct(
     ("details", StringType()),
 )
 
+# Values that break a quality rule, and how many records each one fails.
+FAILING_VALUES = StructType(
+    [
+        *(DQ_RULES[name] for name in ("rule_id", "suite", "table_name", "check_type", "column_name")),
+        StructField("text_value", StringType()),
+        StructField("number_value", DoubleType()),
+        StructField("records_failed", LongType()),
+    ]
+)
+
 RAW_ORDER_COLUMNS = RAW_ORDERS.fieldNames()
 FACT_COLUMNS = FACT_INVENTORY.fieldNames()

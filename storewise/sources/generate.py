@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storewise.functions.expressions import cents, iso_date, nan_to_null
+from storewise.functions.expressions import cents, iso_date, nan_to_null, numbered
 from storewise.schemas import RAW_ORDER_COLUMNS
 
 # A categorical column with more distinct values than this is not a domain
