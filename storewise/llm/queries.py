@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewise.catalog import read_table, scratch_dir
-from storewise.llm import language_id, neighbour_graph, packing, prefix_bpe, prefix_forest, repeated_passages, shingle_join, token_files, toxicity
+from storewise.llm import language_id, neighbour_graph, packing, prefix_bpe, prefix_forest, repeated_passages, shingle_join, token_files, toxicity, window_filling
 from storewise.llm.tokens import tokenizer_path
 
 
@@ -28,6 +28,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=0)
 
 
+def filled_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Places of all documents in windows of 1024 tokens without padding."""
+    return window_filling.fill_windows(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=0)
+
+
 def _fold(folds: int) -> Column:
     """A number below ``folds`` that depends on the document's id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
