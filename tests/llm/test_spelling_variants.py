@@ -46,12 +46,12 @@ def test_same_as_comparing_all_words(spark, monkeypatch, branch):
     texts = []
     for _ in range(40):
         word = "".join(rng.choice(letters, size=rng.integers(7, 11)))
-        n = 400
+        n = 1500
         while n >= 2:
             texts.append(" ".join([word] * n))
             place, kind = rng.integers(len(word)), rng.integers(3)
             word = word[:place] + ("", word[place], "")[kind] + str(rng.choice(letters)) * int(kind > 0) + word[place + 1 :]
-            n = n // int(rng.integers(3, 14))
+            n = n // int(rng.integers(8, 14))
     texts += [None, "", "Éclairs éclairs ÉCLAIRS éclairs", "Strasse-strasse STRASSEN strassen×", "short words", "x" * 5000 + " " + "x" * 5000, "x" * 4999 + "Y"]
     docs = spark.createDataFrame([(t, "w") for t in texts], "text string, word string").repartition(3)
     found = [tuple(r) for r in spelling_variants.group_spelling_variants(docs).collect()]

@@ -27,8 +27,7 @@ def test_repeat_counts_use_up_a_histogram_made_of_combinations():
     histogram[0] = 0
     counts = window_filling.repeat_counts(combinations, histogram)
     assert (counts >= 0).all()
-    covered = np.zeros(capacity + 1)
-    np.add.at(covered, combinations.T, counts)
+    covered = np.bincount(combinations.ravel(), np.repeat(counts, 3), minlength=capacity + 1)
     covered[0] = 0
     assert np.abs(covered - histogram).max() < 0.01 * histogram.max()
 
