@@ -4,8 +4,9 @@ Letters fall into groups, and a word is described by how many letters of each
 group it has. One inserted, deleted or replaced letter changes that description
 by one more in some group, one less in some group, or both. Words are arranged
 in a trie by these counts, group after group, and a search walks down it with
-one surplus and one deficit to spend. The words at the leaves that it reaches
-are compared letter by letter.
+one surplus and one deficit to spend. One edit leaves either the first or the second
+half of a word as it is, so at the leaves that it reaches only words with the same
+half are compared letter by letter.
 
 The first levels of the trie deal the words out to tasks: each word is looked for
 in every branch that its surplus and deficit can reach.
@@ -17,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
+from operator import ne
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,16 +27,18 @@ from pyspark.sql import functions as F
 from storewise.catalog import materialize
 
 LETTERS = "A-Za-zÀ-ÿ"
-#: Letters of each group but the last, which has all others; the most frequent ones stand alone.
-LETTER_GROUPS = ("e", "a", "i", "n", "r", "t", "o", "s", "lu", "dcm", "hgpb")
+#: Letters that form a group each; all others form one more.
+FREQUENT_LETTERS = "eainrtosluhcd"
 #: Levels of the trie that deal words out to tasks.
-DEALT = 3
+DEALT = 2
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
 #: Words of one branch that a task searches; larger branches are split.
-BRANCH_WORDS = 40_000
+BRANCH_WORDS = 100_000
+
+#: Words that a task has to do with on average.
+TASK_WORDS = 10_000
 
-_GROUP_OF = {ord(letter): group for group, letters in enumerate(LETTER_GROUPS) for letter in letters}
 _NEAR = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("near", pa.string()), ("near_n", pa.int64())])
 
 
@@ -62,24 +66,27 @@ def word_counts(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
 
 def letter_counts(word: str) -> list[int]:
     """How many letters of each group a word has."""
-    counts = [0] * (len(LETTER_GROUPS) + 1)
-    for letter in word.encode() if word.isascii() else map(ord, word):
-        counts[_GROUP_OF.get(letter, -1)] += 1
-    return counts
+    counts = [*map(word.count, FREQUENT_LETTERS)]
+    return [*counts, len(word) - sum(counts)]
 
 
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether one inserted, deleted or replaced letter makes two different words equal."""
     if len(a) > len(b):
         a, b = b, a
+    if len(b) == len(a):
+        return sum(map(ne, a, b)) == 1
     if len(b) - len(a) > 1:
         return False
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
+    return a[same:] == b[same + 1 :]
 
 
 class CountTrie:
-    """Words under the counts of their letters, one level per group."""
+    """Words under the counts of their letters, one level per group from ``first`` on.
+
+    The words of a leaf are equally long. It holds them by their first half and by their second half.
+    """
 
     def __init__(self, words: list[str], frequencies: list[int], first: int):
         self.root: dict = {}
@@ -88,10 +95,13 @@ class CountTrie:
             node, (*path, last) = self.root, letter_counts(word)[first:]
             for count in path:
                 node = node.setdefault(count, {})
-            node.setdefault(last, []).append((word, n))
+            half = len(word) // 2
+            _, _, heads, tails = node.setdefault(last, (half, half - len(word), {}, {}))
+            heads.setdefault(word[:half], []).append((-n, word))
+            tails.setdefault(word[half:], []).append((-n, word))
 
-    def reach(self, counts: list[int], surplus: int, deficit: int) -> list[tuple[str, int]]:
-        """Words whose counts have at most so many letters more and less."""
+    def reach(self, counts: list[int], surplus: int, deficit: int) -> list[tuple]:
+        """Leaves whose counts have at most so many letters more and less."""
         found: list = []
         last = len(counts) - 1
 
@@ -100,7 +110,7 @@ class CountTrie:
             for other, more, less in ((count, 0, 0), (count + 1, 1, 0), (count - 1, 0, 1)):
                 if more <= surplus and less <= deficit and (child := node.get(other)) is not None:
                     if level == last:
-                        found.extend(child)
+                        found.append(child)
                     else:
                         descend(child, level + 1, surplus - more, deficit - less)
 
@@ -108,46 +118,72 @@ class CountTrie:
         return found
 
 
-def _near_words(key: tuple, rows: pa.Table) -> pa.Table:
-    """For every word looked for in a branch, how many of its words are near, and the most frequent of these."""
+def near_at(word: str, leaves: list[tuple]) -> list[tuple[int, str]]:
+    """Words at ``leaves`` one edit away from ``word``, each after its negative count."""
+    alike: set = set()
+    for head, tail, heads, tails in leaves:
+        if (half := word[:head]) in heads:
+            alike.update(heads[half])
+        if (half := word[tail:]) in tails:
+            alike.update(tails[half])
+    return [other for other in alike if other[1] != word and one_edit_apart(word, other[1])]
+
+
+def _near_words(rows: pa.Table) -> pa.Table:
+    """What the words of a branch, and those looked for there, have near them: how many words, and the most frequent."""
     own = rows.filter(rows["own"])
     trie = CountTrie(own["word"].to_pylist(), own["n"].to_pylist(), DEALT)
-    asked = sorted((letter_counts(word), surplus, deficit, word) for word, surplus, deficit in zip(*(rows[c].to_pylist() for c in ("word", "surplus", "deficit")), strict=True))
-    found = []
-    for path, words in groupby(asked, key=lambda a: a[:3]):
-        reached = trie.reach(*path)
-        for *_, word in words:
-            # One edit leaves the first or the last letters as they are.
-            head, tail = word[:3], word[-3:]
-            near = [(-n, other) for other, n in reached if (other[:3] == head or other[-3:] == tail) and other != word and one_edit_apart(word, other)]
-            if near:
-                n, best = min(near)
-                found.append((word, len(near), best, -n))
+    asked = zip(*(rows[c].to_pylist() for c in ("surplus", "deficit", "visits", "word", "n")), strict=True)
+    tally: dict = {}
+
+    def add(word: str, *near: tuple[int, str]) -> None:
+        count, best = tally.get(word, (0, near[0]))
+        tally[word] = (count + len(near), min(best, *near))
+
+    for path, words in groupby(sorted((letter_counts(a[3]), *a) for a in asked), key=lambda a: a[:3]):
+        leaves = trie.reach(*path)
+        for *_, visits, word, n in words:
+            if near := near_at(word, leaves):
+                add(word, *near)
+                if visits:
+                    # The words found don't look for this one in its own branch.
+                    for _, other in near:
+                        add(other, (-n, word))
+    found = [(word, count, best, -n) for word, (count, (n, best)) in tally.items()]
     columns = zip(*found, strict=True) if found else [[]] * 4
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _NEAR, strict=True)], schema=_NEAR)
 
 
 def _branches() -> Column:
-    """The branches in which to look for a word, each with the surplus and deficit left there."""
-    steps = [((0,) * DEALT, 1, 1)]
+    """The branches in which to look for a word, each with the surplus and deficit left there.
+
+    Of two branches within reach of each other, the words of only one look in the other.
+    """
+    home = (0,) * DEALT
     unit = [tuple(int(i == j) for i in range(DEALT)) for j in range(DEALT)]
-    steps += [(u, 0, 1) for u in unit] + [(tuple(-x for x in u), 1, 0) for u in unit]
-    steps += [(tuple(x - y for x, y in zip(u, v, strict=True)), 0, 0) for u in unit for v in unit if u != v]
-    branch = [F.struct(*[(F.col("dealt")[i] + step[i]).alias(f"b{i}") for i in range(DEALT)], F.lit(s).alias("surplus"), F.lit(d).alias("deficit"), F.lit(step == (0,) * DEALT).alias("own")) for step, s, d in steps]
+    steps = [(home, 1, 1)] + [(u, 0, 1) for u in unit]
+    steps += [(tuple(x - y for x, y in zip(u, v, strict=True)), 0, 0) for i, u in enumerate(unit) for v in unit[i + 1 :]]
+    branch = [F.struct(*[(F.col("dealt")[i] + step[i]).alias(f"b{i}") for i in range(DEALT)], F.lit(s).alias("surplus"), F.lit(d).alias("deficit"), F.lit(step != home).alias("visits")) for step, s, d in steps]
     return F.inline(F.array(*branch))
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """For each word with near ones: their number, and the most frequent with its count; ties go to the smallest."""
-    counts = [F.length("word") - F.length(F.translate("word", letters, "")) for letters in LETTER_GROUPS[:DEALT]]
+    """For each word with near ones: their number, and the most frequent with its count; ties go to the smallest.
+
+    ``words`` holds each ``word`` of at least two letters once, with its count ``n``.
+    """
+    counts = [F.length("word") - F.length(F.translate("word", letter, "")) for letter in FREQUENT_LETTERS[:DEALT]]
     keys = [f"b{i}" for i in range(DEALT)]
     looked_for = words.select("word", "n", F.array(*counts).alias("dealt")).select("word", "n", _branches())
-    sizes = looked_for.where("own").groupBy(*keys).agg(F.count("*").alias("size"))
+    sizes = looked_for.where("NOT visits").groupBy(*keys).agg(F.count("*").alias("size"))
     parts = F.ceil(F.col("size") / BRANCH_WORDS).cast("int")
     # Branches without words of their own have nothing to find.
     looked_for = looked_for.join(sizes, keys).withColumns({"parts": parts, "home": F.pmod(F.xxhash64("word"), parts)})
-    dealt = looked_for.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("own", F.col("own") & (F.col("part") == F.col("home")))
-    found = dealt.select(*keys, "part", "word", "n", "surplus", "deficit", "own").groupBy(*keys, "part").applyInArrow(_near_words, "word string, n_near long, near string, near_n long")
+    dealt = looked_for.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("own", ~F.col("visits") & (F.col("part") == F.col("home")))
+    # Searching takes long for few bytes, so tasks are sized by words.
+    tasks = -(-words.count() // TASK_WORDS) or 1
+    dealt = dealt.select(*keys, "part", "word", "n", "surplus", "deficit", "visits", "own").repartition(tasks, *keys, "part")
+    found = dealt.groupBy(*keys, "part").applyInArrow(_near_words, "word string, n_near long, near string, near_n long")
     best = F.min(F.struct((-F.col("near_n")).alias("order"), "near", "near_n")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select("word", "n_near", "best.near", "best.near_n")
 
