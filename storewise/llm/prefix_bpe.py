@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -23,11 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words kept with their ids, and pairs of tokens kept with whether they can meet; then each store starts anew.
-STORED_WORDS = 500_000
-STORED_PAIRS = 2_000_000
+STORED_WORDS = 250_000
+STORED_PAIRS = 500_000
 STORED_LENGTH = 48
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file with their ranks."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+
+
 class Vocabulary:
     """Tokens by rank, as in a file with one base64 token and its rank per line."""
 
@@ -37,17 +44,21 @@ class Vocabulary:
         self.longest = max(map(len, ranks))
         self.pairs: dict[tuple[int, int], bool] = {}
         #: Tokens that merging their own bytes gives; only these occur within a piece.
-        self.reachable = {token: rank for token, rank in ranks.items() if self.merge(token) == [rank]}
-
-    @classmethod
-    def read(cls, path: str) -> Vocabulary:
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))})
-
-    def merge(self, data: bytes) -> list[int]:
-        """Merge neighbours by lowest rank, leftmost first; for the few bytes of one or two tokens."""
+        self.reachable: dict[bytes, int] = {}
+        #: The two tokens whose merge makes a longer one.
+        self.halves: dict[int, list[int]] = {}
+        for token, rank in ranks.items():
+            parts = self.merge(token, 2)
+            if len(parts) <= 2:
+                self.reachable[token] = rank
+                if len(parts) == 2:
+                    self.halves[rank] = parts
+        self.edges: tuple[dict, dict] = {}, {}
+
+    def merge(self, data: bytes, least: int = 1) -> list[int]:
+        """Merge neighbours by lowest rank, leftmost first, until ``least`` tokens are left; for the few bytes of one or two tokens."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > least:
             ranked = [(self.ranks.get(a + b), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))]
             best = min((x for x in ranked if x[0] is not None), default=None)
             if best is None:
@@ -55,13 +66,34 @@ class Vocabulary:
             parts[best[1] : best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
         return [self.ranks[p] for p in parts]
 
+    def edge(self, token: int, side: int) -> list[tuple[int, float]]:
+        """The tokens that lie at one side of ``token`` while its bytes merge, each with the rank of the merge that ends it."""
+        known = self.edges[side].get(token)
+        if known is None:
+            known, part = [(token, math.inf)], token
+            while part in self.halves:
+                known.append((self.halves[part][-side], part))
+                part = known[-1][0]
+            self.edges[side][token] = known = known[::-1]
+        return known
+
     def can_meet(self, left: int, right: int) -> bool:
-        """Whether two tokens stay as they are when they lie side by side."""
+        """Whether two tokens stay as they are when they lie side by side.
+
+        They do if no merge across their border ever comes before the merges within them.
+        """
         if len(self.pairs) >= STORED_PAIRS:
             self.pairs.clear()
-        known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-        self.pairs[left, right] = known
-        return known
+        before, after, i, j = self.edge(left, 1), self.edge(right, 0), 0, 0
+        while True:
+            (a, a_ends), (b, b_ends) = before[i], after[j]
+            across = self.ranks.get(self.tokens[a] + self.tokens[b], math.inf)
+            merges = across < a_ends and across <= b_ends
+            if merges or a_ends == b_ends == math.inf:
+                self.pairs[left, right] = not merges
+                return not merges
+            # Of equal merges, the leftmost comes first.
+            i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
 
 
 class PieceEncoding:
@@ -132,10 +164,13 @@ class Encoder:
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
+    def _encoded(self, piece: str) -> bytes:
+        return array("i", PieceEncoding(self.vocabulary, piece.encode()).ids()).tobytes()
+
     def _piece(self, piece: str) -> bytes:
         known = self.pieces.get(piece)
         if known is None:
-            known = array("i", PieceEncoding(self.vocabulary, piece.encode()).ids()).tobytes()
+            known = self._encoded(piece)
             if len(piece) <= STORED_LENGTH:
                 self.pieces[piece] = known
         return known
@@ -143,7 +178,9 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         known = self.words.get(word)
         if known is None:
-            known = b"".join(map(self._piece, self.split(word)))
+            pieces = self.split(word)
+            # A word of one piece needs no entry among the pieces.
+            known = self._encoded(word) if len(pieces) == 1 else b"".join(map(self._piece, pieces))
             if len(word) <= STORED_LENGTH:
                 self.words[word] = known
         return known
@@ -164,7 +201,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 @functools.lru_cache(maxsize=2)
 def encoder(path: str, pattern: str) -> Encoder:
     """The encoder of a rank file, one per Python process."""
-    return Encoder(Vocabulary.read(path), pattern)
+    return Encoder(Vocabulary(read_ranks(path)), pattern)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -187,13 +224,35 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+class TokenBytes:
+    """The bytes of all tokens in one array, to decode many ids at once."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        self.sizes = np.zeros(max(tokens) + 1, dtype=np.int64)
+        for rank, token in tokens.items():
+            self.sizes[rank] = len(token)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens[rank] for rank in sorted(tokens)), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.data[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+
+
+@functools.lru_cache(maxsize=2)
+def token_bytes(path: str) -> TokenBytes:
+    """The tokens of a rank file, once per Python process."""
+    return TokenBytes({rank: token for token, rank in read_ranks(path).items()})
+
+
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Decode ``ids``: the rows of ``encoded`` as ``doc_id``, ``ids`` and ``content``, the bytes; null ids give no bytes."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = encoder(ranks_path, pattern).vocabulary.tokens.__getitem__
+        tokens = token_bytes(ranks_path)
         for batch in batches:
-            content = [b"".join(map(token, ids or ())) for ids in batch["ids"].to_pylist()]
+            content = [tokens.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(content, pa.binary())], ["doc_id", "ids", "content"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, content binary")

@@ -29,7 +29,7 @@ _FOUND = "hash long, row long, place int"
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over each value and the ``size - 1`` after it; near the end, over those there are."""
     out, reach = values.copy(), 1
-    while reach < size:
+    while reach < min(size, len(out)):
         step = min(reach, size - reach)
         out[: len(out) - step] = pick(out[: len(out) - step], out[step:])
         reach += step
@@ -102,7 +102,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     texts have no words; texts of fewer than ``min_words`` words stay whole.
     """
     half = -(-min_words // 2)
-    keyed = docs.drop("passages").withColumn("row", F.xxhash64("doc_id", "text"))
+    # The document's own columns stay apart from those added here, whatever their names.
+    keyed = docs.select(F.struct(*docs.drop("passages").columns).alias("doc"), "text", F.xxhash64("doc_id", "text").alias("row"))
     texts = keyed.select("row", "text").where("text is not null")
     halves = _repeated(texts.mapInArrow(_half_windows(min_words, half), _FOUND), "repeated-halves")
     near = texts.join(halves, "row").select("row", "text", "places")
@@ -123,4 +124,4 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     passages = F.pandas_udf(cut, "n_words long, n_removed long, kept string")("text", "places")
-    return keyed.join(wholes, "row", "left").withColumn("passages", passages).select(*docs.drop("passages").columns, "passages")
+    return keyed.join(wholes, "row", "left").select("doc.*", passages.alias("passages"))

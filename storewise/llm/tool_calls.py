@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storewise.catalog import materialize
+from storewise.catalog import materialize, scratch_dir
 
 _KINDS = {
     "object": lambda x: isinstance(x, dict),
@@ -26,7 +26,7 @@ _KINDS = {
     "boolean": lambda x: isinstance(x, bool),
     "null": lambda x: x is None,
     "number": lambda x: isinstance(x, int | float) and not isinstance(x, bool),
-    "integer": lambda x: isinstance(x, int | float) and not isinstance(x, bool) and float(x).is_integer(),
+    "integer": lambda x: isinstance(x, int) and not isinstance(x, bool) or isinstance(x, float) and x.is_integer(),
 }
 
 
@@ -94,6 +94,8 @@ def check_arguments(calls: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                 try:
                     value = json.loads(text or "{}")
                     written = canonical_json(value)
+                    # Half a surrogate pair can be escaped in JSON, but is no text.
+                    written.encode()
                 except (ValueError, RecursionError):
                     rows.append((None, ["$: not valid JSON"], []))
                     continue
@@ -102,51 +104,60 @@ def check_arguments(calls: DataFrame, schemas: dict[str, dict]) -> DataFrame:
             yield pd.DataFrame(rows, columns=["arguments", "errors", "uses"])
 
     checked = F.pandas_udf(check, "arguments string, errors array<string>, uses array<string>")("tool", "arguments")
-    return calls.withColumn("checked", checked).select("conv_id", "turn", "call_id", "tool", "checked.*")
+    return calls.withColumn("checked", checked).select("conv_id", "turn", "call_id", "tool", "nth", "checked.*")
 
 
 def dependency_levels(calls: DataFrame) -> DataFrame:
     """How many calls must come before each one in a row: ``conv_id``, ``call_id``, ``level``.
 
-    Level by level, the calls are taken whose used ones all have been. Calls that
-    use unknown ones, or each other in a circle, get no row. There are as many
-    rounds as the longest chain of calls is long.
+    Each round takes the calls whose used ones all have a level. The others look
+    ahead: where a used call itself uses a single one, they go on to that, one
+    step further off. So a chain of any length takes a number of rounds that
+    grows with its logarithm. Calls that use unknown ones, or each other in a
+    circle, get no row.
     """
-    keys = ["conv_id", "call_id"]
-    needs = materialize(calls.select(*keys, F.explode("uses").alias("used")).distinct(), "call-uses")
-    ready = materialize(calls.where(F.size("uses") == 0).select(*keys).distinct().withColumn("level", F.lit(0)), "call-levels")
-    levels, newest, level = ready, ready, 0
-    while not newest.isEmpty() and not needs.isEmpty():
-        level += 1
-        left = needs.join(newest.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_anti")
-        left = materialize(left.select("conv_id", "call_id", "used"), "call-uses")
-        done = needs.select(*keys).distinct().join(left.select(*keys).distinct(), keys, "left_anti")
-        newest = materialize(done.withColumn("level", F.lit(level)), "call-levels")
-        levels, needs = levels.union(newest), left
-    return levels
+    spark, keys = calls.sparkSession, ["conv_id", "call_id"]
+    needs = materialize(calls.select(*keys, F.explode("uses").alias("used"), F.lit(1).alias("steps")).distinct(), "call-uses")
+    path = scratch_dir(spark, "call-levels")
+    done = calls.where(F.size("uses") == 0).select(*keys, F.lit(0).alias("level"))
+    while True:
+        done.write.mode("append").parquet(path)
+        known = spark.read.parquet(path).select("conv_id", F.col("call_id").alias("used"), "level")
+        seen = materialize(needs.join(known, ["conv_id", "used"], "left"), "call-uses")
+        level = (F.max(F.col("level") + F.col("steps"))).alias("level")
+        done = seen.groupBy(*keys).agg(level, F.count_if(F.col("level").isNull()).alias("open")).where("open = 0").select(*keys, "level")
+        done = materialize(done, "call-levels")
+        if done.isEmpty():
+            return spark.read.parquet(path)
+        single = seen.groupBy(*keys).agg(F.count("*").alias("n"), F.min("used").alias("next"), F.min("steps").alias("further")).where("n = 1")
+        single = single.select("conv_id", F.col("call_id").alias("used"), "next", "further")
+        ahead = seen.join(done, keys, "left_anti").join(single, ["conv_id", "used"], "left")
+        steps = F.max(F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")
+        needs = materialize(ahead.groupBy(*keys, F.coalesce("next", "used").alias("used")).agg(steps), "call-uses")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call with its place in the conversation's order, its result and its canonical record.
+    """One row per call, and per result without one, with its place in the conversation's order and its canonical record.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``tool`` and ``arguments``
     (JSON text; null or empty for none), ``results`` has ``conv_id``, ``turn``,
-    ``call_id`` and ``content``; other columns are ignored. Of repeated identifiers
-    within a conversation, the call and the result of the earliest turn count.
-    Rows without a conversation or identifier are left out, as are results without
-    a call. ``status`` is ``linked``, ``invalid`` (arguments break the schema),
-    ``unordered`` (uses an unknown call or, through others, itself) or
-    ``unanswered``; ``position`` counts from 0 and is null for unordered calls.
+    ``call_id`` and ``content``; other columns are ignored. Of calls with the same
+    identifier in a conversation, the earliest is linked, to the earliest result.
+    Rows without a conversation or identifier are left out. ``status`` is ``linked``,
+    ``invalid`` (arguments break the schema), ``unordered`` (uses an unknown
+    call or, through others, itself), ``unanswered``, ``repeated`` (an earlier call has the
+    identifier) or ``orphaned`` (a result whose call is unknown). ``position``
+    counts from 0 and is null for the last two and for unordered calls.
     """
     keys = ["conv_id", "call_id"]
-
-    def earliest(rows: DataFrame, *columns: str) -> DataFrame:
-        first = F.min(F.struct("turn", *columns)).alias("first")
-        return rows.where("conv_id is not null and call_id is not null").groupBy(*keys).agg(first).select(*keys, "first.*")
-
-    checked = materialize(check_arguments(earliest(calls, "tool", "arguments"), schemas), "tool-calls")
-    answers = earliest(results, "content").select(*keys, F.col("content").alias("result"), F.lit(True).alias("answered"))
-    linked = checked.join(dependency_levels(checked), keys, "left").join(answers, keys, "left")
+    identified = "conv_id is not null and call_id is not null"
+    earliest = Window.partitionBy(*keys).orderBy("turn", "tool", "arguments")
+    numbered = calls.where(identified).select(*keys, "turn", "tool", "arguments", F.row_number().over(earliest).alias("nth"))
+    checked = materialize(check_arguments(numbered, schemas), "tool-calls")
+    first = checked.where("nth = 1")
+    results = results.where(identified).select(*keys, "turn", "content")
+    answers = results.groupBy(*keys).agg(F.min(F.struct("turn", "content")).alias("first")).select(*keys, F.col("first.content").alias("result"), F.lit(True).alias("answered"))
+    linked = first.join(dependency_levels(first), keys, "left").join(answers, keys, "left")
     # Only the calls of one level and turn are ranked together; what comes before is added up.
     placed = linked.where("level is not null").groupBy("conv_id", "level", "turn").agg(F.count("*").alias("n"))
     before = Window.partitionBy("conv_id").orderBy("level", "turn").rowsBetween(Window.unboundedPreceding, -1)
@@ -154,6 +165,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     beside = Window.partitionBy("conv_id", "level", "turn").orderBy("call_id")
     linked = linked.withColumn("beside", F.row_number().over(beside) - 1).join(placed, ["conv_id", "level", "turn"], "left")
     status = F.when(F.size("errors") > 0, "invalid").when(F.col("level").isNull(), "unordered").when(F.col("answered").isNull(), "unanswered").otherwise("linked")
+    position = (F.col("earlier") + F.col("beside")).alias("position")
+    columns = [*keys, "turn", "tool", "position", "status", "errors", "arguments", "result"]
+    repeated = checked.where("nth > 1").select("*", F.lit("repeated").alias("status"))
+    orphaned = results.join(first.select(*keys), keys, "left_anti").select(*keys, "turn", F.col("content").alias("result"), F.lit("orphaned").alias("status"), F.array().cast("array<string>").alias("errors"))
+    every = linked.select("*", position, status.alias("status")).select(columns)
+    for others in (repeated, orphaned):
+        every = every.unionByName(others.select([c for c in columns if c in others.columns]), allowMissingColumns=True)
 
     def record(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for columns in batches:
@@ -161,5 +179,4 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             yield pd.Series([canonical_json({"id": i, "name": t, "arguments": json.loads(a) if a else None, "result": r}) for i, t, a, r in rows], dtype=object)
 
     written = F.pandas_udf(record, "string")("call_id", "tool", "arguments", "result")
-    position = (F.col("earlier") + F.col("beside")).alias("position")
-    return linked.select(*keys, "turn", "tool", position, status.alias("status"), "errors", written.alias("record"))
+    return every.select(*columns[:-2], written.alias("record"))

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from storewise.llm.language_id import ORDER, language_of, learn_languages
-from storewise.llm.tool_calls import canonical_json, link_tool_calls
+from storewise.llm.tool_calls import canonical_json, dependency_levels, link_tool_calls
 from storewise.llm.toxicity import learn_toxicity, toxicity_of
 
 # Made-up languages: each builds its words from syllables of its own.
@@ -98,19 +98,44 @@ def test_calls_are_linked_ordered_and_checked(spark):
     results = [(1, 3, "b", "two"), (1, 9, "b", "later"), (1, 5, "c", None), (2, 4, "p", "x"), (3, 1, "z", "no call")]
     calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string")
     results = spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string")
-    found = {(r["conv_id"], r["call_id"]): r for r in link_tool_calls(calls, results, schemas).collect()}
+    rows = link_tool_calls(calls, results, schemas).collect()
+    found = {(r["conv_id"], r["call_id"]): r for r in rows if r["status"] != "repeated"}
     assert {k: r["status"] for k, r in found.items()} == {
         (1, "b"): "linked", (1, "c"): "linked", (1, "d"): "invalid", (1, "e"): "invalid", (1, "f"): "invalid",
-        (2, "p"): "unordered", (2, "q"): "unordered", (2, "r"): "unanswered",
+        (2, "p"): "unordered", (2, "q"): "unordered", (2, "r"): "unanswered", (3, "z"): "orphaned",
     }
+    assert {r["turn"] for r in rows if r["status"] == "repeated"} == {3} and len(rows) == len(found) + 1
     assert found[1, "b"]["position"] < found[1, "c"]["position"]
     assert found[1, "b"]["record"] == '{"arguments":{"a":[1.5,null],"x":2},"id":"b","name":"add","result":"two"}'
     assert found[1, "d"]["errors"] == ["$.x: expected integer"]
     assert json.loads(found[1, "f"]["record"])["arguments"] is None
-    assert link_tool_calls(calls.where("false"), results, schemas).count() == 0
+    assert {r.status for r in link_tool_calls(calls.where("false"), results, schemas).collect()} == {"orphaned"}
+    assert link_tool_calls(calls.where("false"), results.where("false"), schemas).count() == 0
 
 
 def test_canonical_json_has_one_form():
     assert canonical_json({"b": 1.0, "a": "é"}) == canonical_json(json.loads('{"a":"\\u00e9","b":1}')) == '{"a":"é","b":1}'
     with pytest.raises(ValueError):
         canonical_json(float("inf"))
+
+
+def test_levels_are_the_longest_chains(spark):
+    # Made-up calls: a long chain, branches that meet again, a circle, and calls behind it or behind an unknown one.
+    uses = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(40)}
+    rng = random.Random(4)
+    uses |= {f"d{i}": [f"d{rng.randrange(i)}" for _ in range(rng.randint(0, 3))] if i else [] for i in range(25)}
+    uses |= {"x": ["y"], "y": ["x"], "z": ["x", "c3"], "self": ["self"], "lost": ["nowhere"], "both": ["c39", "d24"]}
+    levels: dict[str, int] = {}
+    for _ in uses:
+        levels |= {c: max((levels[u] + 1 for u in used), default=0) for c, used in uses.items() if all(u in levels for u in used)}
+    calls = spark.createDataFrame([(n, c, u) for n in (1, 2) for c, u in uses.items()], "conv_id long, call_id string, uses array<string>")
+    found = dependency_levels(calls).collect()
+    assert len(found) == 2 * len(levels) and {r["call_id"]: r["level"] for r in found} == levels
+
+
+@pytest.mark.parametrize("arguments", ['{"x": 1%s}' % ("0" * 400), '{"x": "\\ud800"}', "[" * 100_000])
+def test_odd_arguments_are_judged(spark, arguments):
+    schemas = {"add": {"properties": {"x": {"type": "string"}}}}
+    calls = spark.createDataFrame([(1, 1, "a", "add", arguments)], "conv_id long, turn long, call_id string, tool string, arguments string")
+    found = link_tool_calls(calls, calls.selectExpr("conv_id", "turn", "call_id", "tool AS content"), schemas).first()
+    assert found.status == "invalid" and len(found.errors) == 1

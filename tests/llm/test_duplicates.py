@@ -153,3 +153,14 @@ def test_nearest_neighbours_find_the_true_ones(spark, vectors):
     assert len(rows) == 5 * len(queries)
     assert hits >= 0.9 * len(rows)
     assert nearest_neighbours(table.where("false"), table).count() == 0
+
+
+@pytest.mark.parametrize("words", [*range(0, 10), 17, 34, 35, 36, 40])
+def test_passages_of_short_tables(spark, words):
+    # Two copies of a text of few words, alone in their table, whose columns have the names used within.
+    text = " ".join(f"w{i}" for i in range(words))
+    docs = spark.createDataFrame([(1, text, 10, "p"), (2, text, 20, "q")], "doc_id long, text string, row long, places string").coalesce(1)
+    found = remove_repeated_passages(docs, 35).collect()
+    removed = words if words >= 35 else 0
+    assert sorted(tuple(r)[:4] for r in found) == [(1, text, 10, "p"), (2, text, 20, "q")]
+    assert {tuple(r.passages) for r in found} == {(words, removed, "" if removed else text)}

@@ -91,7 +91,7 @@ def test_fullest_combination_matches_trying_all():
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return prefix_bpe.Vocabulary.read(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    return prefix_bpe.Vocabulary(prefix_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken")))
 
 
 def test_prefix_encoding_equals_rank_merging(vocabulary, docs):
@@ -105,6 +105,14 @@ def test_prefix_encoding_equals_rank_merging(vocabulary, docs):
         assert row["content"] == text.encode()
 
 
+def test_tokens_meet_if_merging_keeps_them(vocabulary):
+    rng, tokens = random.Random(5), list(vocabulary.reachable.values())
+    for few in (300, 3000, len(tokens)):
+        for _ in range(3000):
+            left, right = rng.choice(tokens[:few]), rng.choice(tokens[:few])
+            assert vocabulary.can_meet(left, right) == (vocabulary.merge(vocabulary.tokens[left] + vocabulary.tokens[right]) == [left, right])
+
+
 def test_edits_give_what_encoding_anew_gives(vocabulary):
     rng = random.Random(11)
     for _ in range(100):
