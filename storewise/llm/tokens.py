@@ -106,6 +106,11 @@ class TextEncoder:
         return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
 
 
+def forget_encoders() -> None:
+    """Free what encoders have stored in this process, for tasks that need the memory and encode nothing."""
+    text_encoder.cache_clear()
+
+
 @functools.lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file, one per Python process."""

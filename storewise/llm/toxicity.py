@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.catalog import materialize
+from storewise.llm.tokens import forget_encoders
 
 #: Labelled examples per label that the index is fitted on, and terms kept.
 EXAMPLES = 3_000
@@ -163,6 +164,7 @@ def term_rarity(corpus: DataFrame, terms: list[str]) -> np.ndarray:
     vectors = corpus.sparkSession.sparkContext.broadcast(TermVectors(terms, np.ones(len(terms))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         found, texts = np.zeros(len(terms) + 1, dtype=np.int64), 0
         for batch in batches:
             for text in batch["text"]:
@@ -229,6 +231,7 @@ def toxicity_of(text: Column | str, index: NearestExamples | None, docs: DataFra
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_encoders()
         for texts in batches:
             yield pd.DataFrame([shared.value.score(text) for text in texts], columns=["score", "evidence"])
 
