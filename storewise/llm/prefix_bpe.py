@@ -53,6 +53,10 @@ class Vocabulary:
                 self.reachable[token] = rank
                 if len(parts) == 2:
                     self.halves[rank] = parts
+        #: Length of the longest of these that ends in given two bytes; no longer one needs to be tried there.
+        self.longest_to: dict[bytes, int] = {}
+        for token in self.reachable:
+            self.longest_to[token[-2:]] = max(len(token), self.longest_to.get(token[-2:], 1))
         self.edges: tuple[dict, dict] = {}, {}
 
     def merge(self, data: bytes, least: int = 1) -> list[int]:
@@ -108,8 +112,7 @@ class PieceEncoding:
     def append(self, data: bytes) -> None:
         """Add bytes at the end."""
         self.data += data
-        for end in range(len(self.last) + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self._grow(len(self.data))
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Put ``data`` in place of the bytes from ``start`` to ``stop``; return how many bytes were encoded again.
@@ -122,7 +125,7 @@ class PieceEncoding:
         self.last = old[:start]
         edited, same = start + len(data), 0
         for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+            self._grow(end)
             if end > edited:
                 same = same + 1 if self.last[-1] == old[len(old) - behind + end - edited - 1] else 0
                 if same >= self.vocabulary.longest:
@@ -130,18 +133,24 @@ class PieceEncoding:
                     return end - start
         return len(self.data) - start
 
-    def _last_token(self, end: int) -> int:
-        data, last, token_of, pairs = self.data, self.last, self.vocabulary.reachable.get, self.vocabulary.pairs
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = token_of(data[start:end])
-            if token is not None:
-                if not start:
-                    return token
-                left = last[start - 1]
-                fits = pairs.get((left, token))
-                if fits or fits is None and self.vocabulary.can_meet(left, token):
-                    return token
-        raise ValueError(f"byte {data[end - 1]} is not in the vocabulary")
+    def _grow(self, stop: int) -> None:
+        """Find the last token of each prefix up to ``stop`` bytes."""
+        data, last, vocabulary = self.data, self.last, self.vocabulary
+        token_of, pairs, longest_to = vocabulary.reachable.get, vocabulary.pairs, vocabulary.longest_to.get
+        for end in range(len(last) + 1, stop + 1):
+            first = end - longest_to(data[end - 2 if end > 2 else 0 : end], 1)
+            for start in range(first if first > 0 else 0, end):
+                token = token_of(data[start:end])
+                if token is not None:
+                    if not start:
+                        break
+                    left = last[start - 1]
+                    fits = pairs.get((left, token))
+                    if fits or fits is None and vocabulary.can_meet(left, token):
+                        break
+            else:
+                raise ValueError(f"byte {data[end - 1]} is not in the vocabulary")
+            last.append(token)
 
     def ids(self) -> list[int]:
         """The tokens, found backwards from the last one."""
