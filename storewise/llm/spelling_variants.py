@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import ne
 
 import pyarrow as pa
@@ -32,10 +32,12 @@ FREQUENT_LETTERS = "eainrtosluhcd"
 #: Levels of the trie that deal words out to tasks.
 DEALT = 2
 #: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 300_000
+COUNTED_WORDS = 150_000
 #: Words of one branch that a task searches; larger branches are split.
-BRANCH_WORDS = 100_000
+BRANCH_WORDS = 50_000
 
+#: Words looked for together, which share a walk down the trie if their letters agree.
+AT_ONCE = 20_000
 #: Words that a task has to do with on average.
 TASK_WORDS = 10_000
 
@@ -140,15 +142,16 @@ def _near_words(rows: pa.Table) -> pa.Table:
         count, best = tally.get(word, (0, near[0]))
         tally[word] = (count + len(near), min(best, *near))
 
-    for path, words in groupby(sorted((letter_counts(a[3]), *a) for a in asked), key=lambda a: a[:3]):
-        leaves = trie.reach(*path)
-        for *_, visits, word, n in words:
-            if near := near_at(word, leaves):
-                add(word, *near)
-                if visits:
-                    # The words found don't look for this one in its own branch.
-                    for _, other in near:
-                        add(other, (-n, word))
+    for some in batched(asked, AT_ONCE):
+        for path, words in groupby(sorted((letter_counts(a[3]), *a) for a in some), key=lambda a: a[:3]):
+            leaves = trie.reach(*path)
+            for *_, visits, word, n in words:
+                if near := near_at(word, leaves):
+                    add(word, *near)
+                    if visits:
+                        # The words found don't look for this one in its own branch.
+                        for _, other in near:
+                            add(other, (-n, word))
     found = [(word, count, best, -n) for word, (count, (n, best)) in tally.items()]
     columns = zip(*found, strict=True) if found else [[]] * 4
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _NEAR, strict=True)], schema=_NEAR)
