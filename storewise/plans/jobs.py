@@ -181,7 +181,8 @@ def order_etl_incremental(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = read_table(spark, root, "raw_orders")
     table_dir = os.path.join(job_dir(spark, "orders_incremental", root), "orders_by_batch")
-    while merge.run_incremental_orders(spark, raw, table_dir, max_batches=DAYS_PER_COMMIT):
+    # Fewer days than that are the last ones.
+    while merge.run_incremental_orders(spark, raw, table_dir, max_batches=DAYS_PER_COMMIT) == DAYS_PER_COMMIT:
         pass
     return merge.incremental_enriched(spark, table_dir)
 

@@ -276,7 +276,7 @@ DQ_REPORT_LINES_SQL = (
 
 VALUE_SPELLING_MAP_SQL = r"""
 WITH texts AS (
-  UNPIVOT (SELECT COLUMNS(c -> c NOT IN ('unit_price', 'quantity', 'ingested_at', 'ingest_seq')) FROM raw_orders)
+  UNPIVOT (SELECT * EXCLUDE (unit_price, quantity, ingested_at, ingest_seq) FROM raw_orders)
   ON * INTO NAME column_name VALUE spelling),
 counted AS (
   SELECT column_name, spelling, count(*) AS n_rows,
