@@ -1,11 +1,13 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of TF-IDF vectors over terms that tell the
-labels apart: words and the beginnings of words, since insults are inflected.
-The examples lie in an inverted index whose postings are grouped in blocks of
-examples; the largest weight of each term in a block bounds what any example of
-it can reach, so blocks that can't hold a nearest one are passed over and the
-result is still exact. Neighbours vote with their cosine, and votes are turned
+Texts are compared by the cosine of TF-IDF vectors over all their words. A
+word's weight also grows with how differently the labels use it, or else the
+topic of a text would outweigh a few insults; no word is left out. The examples
+lie in an inverted index whose postings are grouped in blocks of examples.
+Frequent words, which nearly every text has, are summed up first. For all others
+the largest weight of each word in a block bounds what its examples can still
+gain, so blocks that can't hold a nearest one are passed over and the result is
+still exact. Neighbours vote with their cosine, and votes are turned
 into chances by what they meant among the examples themselves.
 """
 
@@ -14,7 +16,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,80 +26,71 @@ from pyspark.sql import functions as F
 from storewise.catalog import materialize
 from storewise.llm.tokens import forget_encoders
 
-#: Labelled examples per label that the index is fitted on, and terms kept.
+#: Labelled examples per label that the index is fitted on.
 EXAMPLES = 3_000
-TERMS = 2_000
-#: Standard deviations by which a term's share must differ between the labels.
-TELLING = 5.0
+#: A word counts once more for each time its share of texts lies this many standard deviations apart between
+#: the labels, squared; beyond the limit it grows no more. A word that both use alike keeps the least weight.
+TELLING, MOST_TELLING, LEAST_WEIGHT = 5.0, 30.0, 0.02
 BLOCK = 64
+#: Words in at least this share of the examples are held as full rows instead of postings.
+FREQUENT = 1 / 32
 NEIGHBOURS = 15
-STORED_WORDS = 200_000
+#: Texts whose frequent words are summed up at once.
+TEXTS_AT_ONCE = 64
 
 _WORDS = re.compile(r"\w+")
 
 
-def word_terms(word: str) -> list[str]:
-    """A word and its beginnings of 4 to 8 characters."""
-    return [word, *(f"{word[:n]}*" for n in range(4, min(len(word), 9)))]
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers of each range in turn, and the range that each is from."""
+    lengths = ends - starts
+    source = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(source)) + (starts - np.cumsum(lengths) + lengths)[source], source
 
 
-class _KnownTerms(dict):
-    """Places of the known terms that a word stands for, looked up when first asked for."""
+class WordVectors:
+    """Turns texts into weighted vectors over the words of the examples.
 
-    def __init__(self, terms: dict[str, int]):
-        super().__init__()
-        self.terms = terms
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = self[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
-        return found
-
-    def __reduce__(self) -> tuple:
-        return _KnownTerms, (self.terms,)
-
-
-class TermVectors:
-    """Finds the known terms of texts and weighs them."""
+    Words that no example has are left out: they would scale all cosines of a
+    text alike, and so change neither its nearest examples nor their votes.
+    """
 
-    def __init__(self, terms: list[str], rarity: np.ndarray):
-        self.terms = {term: place for place, term in enumerate(terms)}
-        self.rarity = rarity
-        self.words = _KnownTerms(self.terms)
+    def __init__(self, words: list[str], weights: np.ndarray):
+        self.places = {word: place for place, word in enumerate(words)}
+        self.weights = weights
 
-    def counts(self, text: str | None) -> Counter:
-        """How often each known term occurs in a text."""
-        if len(self.words) > STORED_WORDS:
-            self.words.clear()
-        words = _WORDS.findall(text.lower()) if text else ()
-        return Counter(chain.from_iterable(map(self.words.__getitem__, words)))
+    def counts(self, text: str | None) -> dict[int, int]:
+        """How often each known word occurs in a text."""
+        found = Counter(_WORDS.findall(text.lower())) if text else {}
+        places = self.places
+        return {places[word]: n for word, n in found.items() if word in places}
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Places and weights of a vector of length 1; empty without known terms."""
-        places = np.array(sorted(counts), dtype=np.int64)
-        weights = np.array([1 + np.log(counts[p]) for p in places.tolist()]) * self.rarity[places]
-        length = np.sqrt((weights**2).sum())
+        """Places and weights of a vector of length 1; empty without known words."""
+        places = np.fromiter(counts.keys(), np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[places]
+        length = np.sqrt(weights @ weights)
         return (places, weights / length) if length else (places[:0], weights[:0])
 
 
 class NearestExamples:
     """A block-max inverted index over labelled examples."""
 
-    def __init__(self, vectors: TermVectors, examples: pd.DataFrame, shares: dict[int, float]):
+    def __init__(self, vectors: WordVectors, examples: pd.DataFrame, shares: dict[int, float]):
         self.vectors = vectors
         known = [(e, vectors.vector(dict(zip(e.places, e.counts, strict=True)))) for e in examples.itertuples()]
         blank = [e for e, v in known if not len(v[0])]
         known = [(e, v) for e, v in known if len(v[0])]
+        # Examples with the same most telling word lie together, so that whole blocks can be passed over.
+        known.sort(key=lambda one: (int(one[1][0][one[1][1].argmax()]), one[0].example_id))
         self.ids = np.array([e.example_id for e, _ in known])
         self.labels = np.array([e.label for e, _ in known], dtype=int)
         self.weights = np.array([shares[0], shares[1]])
-        blocks = -(-len(known) // BLOCK)
-        self.blocks = np.zeros((blocks, len(vectors.terms), BLOCK), dtype=np.float32)
-        for place, (_, (terms, weights)) in enumerate(known):
-            self.blocks[place // BLOCK, terms, place % BLOCK] = weights
-        self.largest = self.blocks.max(axis=2) if blocks else np.zeros((0, len(vectors.terms)))
+        self.blocks = -(-len(known) // BLOCK)
+        self._store_postings([v for _, v in known])
         toxic = sum(shares[1] for e in blank if e.label)
         self.blank_score = toxic / max(toxic + sum(shares[0] for e in blank if not e.label), 1e-9)
-        own = [self.vote(*self.nearest(v, skip=i)) for i, (_, v) in enumerate(known)]
+        own = [self.vote(*found) for found in self.nearest([v for _, v in known], apart=True)]
         self.steps = np.linspace(0, 1, 11)
         bins = np.clip(np.digitize(own, self.steps) - 1, 0, 9) if own else np.zeros(0, dtype=int)
         share = self.weights[self.labels]
@@ -107,74 +99,125 @@ class NearestExamples:
         middle = (self.steps[:-1] + self.steps[1:]) / 2
         self.chances = np.maximum.accumulate((hits + middle * self.weights.min()) / (total + self.weights.min()))
 
-    def nearest(self, vector: tuple[np.ndarray, np.ndarray], skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, closest first."""
-        terms, weights = vector
-        bounds = self.largest[:, terms] @ weights
-        places, cosines = np.zeros(0, dtype=int), np.zeros(0)
-        for block in np.argsort(-bounds):
-            if bounds[block] <= (cosines[-1] if len(cosines) == NEIGHBOURS else 0):
-                break
-            here = weights @ self.blocks[block, terms]
-            found = np.flatnonzero(here > 0)
-            found = found[found + block * BLOCK != skip]
-            places, cosines = np.append(places, found + block * BLOCK), np.append(cosines, here[found])
-            order = np.lexsort((places, -cosines))[:NEIGHBOURS]
-            places, cosines = places[order], cosines[order]
-        return places, cosines
+    def _store_postings(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Rows of frequent words, and postings of all others; a run is one word's postings within one block."""
+        words = np.concatenate([np.zeros(0, dtype=np.int64), *(places for places, _ in vectors)])
+        values = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])
+        examples = np.repeat(np.arange(len(vectors)), [len(places) for places, _ in vectors])
+        frequent = np.flatnonzero(np.bincount(words, minlength=len(self.vectors.places)) >= max(len(vectors) * FREQUENT, 2))
+        self.row_of = np.full(len(self.vectors.places), -1)
+        self.row_of[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), len(vectors)), dtype=np.float32)
+        row = self.row_of[words]
+        self.rows[row[row >= 0], examples[row >= 0]] = values[row >= 0]
+        words, values, examples = (part[row < 0] for part in (words, values, examples))
+        order = np.lexsort((examples, words))
+        words, self.values, examples = words[order], values[order], examples[order]
+        self.examples = examples.astype(np.int32)
+        block = examples // BLOCK
+        starts = np.flatnonzero(np.diff(words * max(self.blocks, 1) + block, prepend=-1))
+        self.run_starts = np.append(starts, len(words))
+        self.run_blocks = block[starts]
+        self.run_largest = np.maximum.reduceat(self.values, starts) if len(starts) else np.zeros(0)
+        self.word_runs = np.searchsorted(words[starts], np.arange(len(self.vectors.places) + 1))
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], apart: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines (to six digits) of the examples nearest to each vector, closest first.
+
+        Of equally close ones, smaller ids come first. With ``apart``, the vectors
+        are those of the examples themselves, and none is its own neighbour.
+        """
+        for low in range(0, len(vectors), TEXTS_AT_ONCE):
+            some = vectors[low : low + TEXTS_AT_ONCE]
+            frequent = np.zeros((len(some), len(self.rows)), dtype=np.float32)
+            for weights, (words, values) in zip(frequent, some, strict=True):
+                row = self.row_of[words]
+                weights[row[row >= 0]] = values[row >= 0]
+            sums = (frequent @ self.rows).astype(float)
+            if apart:
+                sums[np.arange(len(some)), np.arange(low, low + len(some))] = -np.inf
+            yield from map(self._nearest, some, sums)
+
+    def _nearest(self, vector: tuple[np.ndarray, np.ndarray], cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given what frequent words alone add to the cosines."""
+        words, weights = vector
+        if not len(words) or not len(cosines):
+            return np.zeros(0, dtype=int), np.zeros(0)
+        row = self.row_of[words]
+        words, weights = words[row < 0], weights[row < 0]
+        runs, source = _ranges(self.word_runs[words], self.word_runs[words + 1])
+        weights, blocks = weights[source], self.run_blocks[runs]
+        gains = np.bincount(blocks, weights * self.run_largest[runs], minlength=self.blocks)
+        reach = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK)) + gains
+        # Cosines are compared to six digits, so blocks that miss by less still count.
+        within = (reach >= self._last_nearest(cosines) - 1e-5)[blocks]
+        postings, source = _ranges(self.run_starts[runs[within]], self.run_starts[runs[within] + 1])
+        cosines += np.bincount(self.examples[postings], self.values[postings] * weights[within][source], minlength=len(cosines))
+        cosines = cosines.round(6)
+        places = np.flatnonzero((cosines > 0) & (cosines >= self._last_nearest(cosines)))
+        places = places[np.lexsort((self.ids[places], -cosines[places]))[:NEIGHBOURS]]
+        return places, cosines[places]
+
+    @staticmethod
+    def _last_nearest(cosines: np.ndarray) -> float:
+        """The smallest cosine among the nearest examples."""
+        return np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else -np.inf
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic ones among the nearest examples, the closer the weightier."""
         weights = cosines**2 * self.weights[self.labels[places]]
         return float((weights * self.labels[places]).sum() / weights.sum()) if len(places) else 0.0
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Chance that a text is toxic, and the ids of the examples that say so or otherwise."""
-        vector = self.vectors.vector(self.vectors.counts(text))
-        if not len(vector[0]) or not len(self.ids):
-            return self.blank_score, []
-        places, cosines = self.nearest(vector)
-        return float(self.chances[min(int(self.vote(places, cosines) * 10), 9)]), self.ids[places].tolist()
+    def scores(self, texts: list[str | None]) -> list[tuple[float, list[int]]]:
+        """Chance that each text is toxic, and the ids of the examples that say so or otherwise."""
+        near = self.nearest([self.vectors.vector(self.vectors.counts(text)) for text in texts])
+        return [(self._chance(self.vote(*found)) if len(found[0]) else self.blank_score, self.ids[found[0]].tolist()) for found in near]
+
+    def _chance(self, vote: float) -> float:
+        return float(self.chances[min(int(vote * 10), 9)])
 
 
-def telling_terms(sample: DataFrame, totals: dict[int, int]) -> list[str]:
-    """Terms whose share of texts differs most between the labels."""
+def words_by_label(sample: DataFrame) -> pd.DataFrame:
+    """Every word of the sampled examples, with the number of texts of each label that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
             for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
-                words = set(_WORDS.findall(text.as_py().lower()))
-                found.update((term, label) for term in {t for w in words for t in word_terms(w)})
-            terms, labels = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(labels, pa.int32()), pa.array(found.values(), pa.int64())], ["term", "label", "n"])
+                found.update((word, label) for word in set(_WORDS.findall(text.as_py().lower())))
+            words, labels = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(labels, pa.int32()), pa.array(found.values(), pa.int64())], ["word", "label", "n"])
+
+    counts = sample.select("text", "label").mapInArrow(count, "word string, label int, n long").groupBy("word")
+    return counts.agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1))).orderBy("word").toPandas()
+
 
-    texts = sample.where("text is not null").select("text", "label")
-    counts = texts.mapInArrow(count, "term string, label int, n long").groupBy("term")
-    shares = counts.agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1)))
-    n0, n1 = max(totals.get(0, 0), 1), max(totals.get(1, 0), 1)
-    pooled = (F.col("n0") + F.col("n1") + 1) / (n0 + n1 + 2)
-    apart = (F.col("n1") / n1 - F.col("n0") / n0) / F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1))
-    telling = shares.withColumn("apart", F.abs(apart)).where(F.col("apart") >= TELLING)
-    return [r["term"] for r in telling.orderBy(F.desc("apart"), "term").limit(TERMS).collect()]
+def telling_weights(words: pd.DataFrame, used: dict[int, int]) -> np.ndarray:
+    """Weight of each word by how far apart its shares of texts lie between the labels."""
+    n0, n1 = max(used.get(0, 0), 1), max(used.get(1, 0), 1)
+    has0, has1 = words["n0"].to_numpy(float), words["n1"].to_numpy(float)
+    pooled = (has0 + has1 + 1) / (n0 + n1 + 2)
+    apart = np.abs(has1 / n1 - has0 / n0) / np.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1))
+    return LEAST_WEIGHT + (np.minimum(apart, MOST_TELLING) / TELLING) ** 2
 
 
-def term_rarity(corpus: DataFrame, terms: list[str]) -> np.ndarray:
-    """Inverse document frequency of each term over all texts of ``corpus``."""
-    vectors = corpus.sparkSession.sparkContext.broadcast(TermVectors(terms, np.ones(len(terms))))
+def word_rarity(corpus: DataFrame, words: list[str]) -> np.ndarray:
+    """Inverse document frequency of each word over all texts of ``corpus``."""
+    vectors = corpus.sparkSession.sparkContext.broadcast(WordVectors(words, np.ones(len(words))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
-        found, texts = np.zeros(len(terms) + 1, dtype=np.int64), 0
+        found, texts = np.zeros(len(words) + 1, dtype=np.int64), 0
         for batch in batches:
             for text in batch["text"]:
                 found[list(vectors.value.counts(text.as_py()))] += 1
             texts += len(batch)
         found[-1] = texts
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(found))), pa.array(found)], ["term", "n"])
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["word", "n"])
 
-    counted = corpus.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    n = counted.set_index("term")["n"].reindex(range(len(terms) + 1), fill_value=0).to_numpy()
+    counted = corpus.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    n = counted.set_index("word")["n"].reindex(range(len(words) + 1), fill_value=0).to_numpy()
     return np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
 
 
@@ -204,8 +247,9 @@ def learn_toxicity(labels: DataFrame, corpus: DataFrame) -> NearestExamples | No
     sample = texts.groupBy(F.col("doc_id").alias("example_id"), "label").agg(F.min("text").alias("text"))
     sample = materialize(sample, "toxicity-examples")
     used = {label: min(n, EXAMPLES) for label, n in totals.items()}
-    terms = telling_terms(sample, used)
-    vectors = TermVectors(terms, term_rarity(corpus, terms) if terms else np.zeros(0))
+    words = words_by_label(sample)
+    vectors = WordVectors(words["word"].tolist(), telling_weights(words, used))
+    vectors.weights = vectors.weights * word_rarity(corpus, words["word"].tolist())
     shared = corpus.sparkSession.sparkContext.broadcast(vectors)
 
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -223,7 +267,7 @@ def learn_toxicity(labels: DataFrame, corpus: DataFrame) -> NearestExamples | No
 def toxicity_of(text: Column | str, index: NearestExamples | None, docs: DataFrame) -> Column:
     """Struct of ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) for a text column of ``docs``.
 
-    Null, empty and other texts without a known term get the share of toxic ones
+    Null, empty and other texts without a known word get the share of toxic ones
     among such examples, without evidence. Every score is 0 if there were no examples.
     """
     if index is None:
@@ -233,6 +277,6 @@ def toxicity_of(text: Column | str, index: NearestExamples | None, docs: DataFra
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         forget_encoders()
         for texts in batches:
-            yield pd.DataFrame([shared.value.score(text) for text in texts], columns=["score", "evidence"])
+            yield pd.DataFrame(shared.value.scores(texts.tolist()), columns=["score", "evidence"])
 
     return F.pandas_udf(score, "score double, evidence array<long>")(text)

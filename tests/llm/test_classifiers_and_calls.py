@@ -71,13 +71,32 @@ def test_toxicity_of_unseen_texts(spark):
 
 def test_nearest_examples_are_exact(spark):
     rng = random.Random(3)
-    rows = [(i, text(rng, "aa" if i % 2 else "bb", 8), i % 2) for i in range(300)]
-    index = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"), spark.createDataFrame(rows, "doc_id long, text string, label int"))
-    for _, words, _ in rows[:40]:
-        terms, weights = index.vectors.vector(index.vectors.counts(words))
-        if len(terms):
-            every = sorted((weights @ index.blocks[:, terms].transpose(1, 0, 2).reshape(len(terms), -1)).tolist(), reverse=True)
-            assert index.nearest((terms, weights))[1].tolist() == pytest.approx([x for x in every[:15] if x > 0], abs=1e-6)
+    rows = [(i, text(rng, "aa" if i % 2 else "bb", rng.randint(1, 30)), i % 3 % 2) for i in range(400)]
+    rows += [(i + 1000, words, label) for i, words, label in rows[:40]]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    index = learn_toxicity(examples, examples)
+    assert set(index.vectors.places) == {word for _, words, _ in rows for word in words.split()}
+
+    def vector(words: str) -> dict[int, float]:
+        return dict(zip(*(part.tolist() for part in index.vectors.vector(index.vectors.counts(words))), strict=True))
+
+    others = {i: vector(words) for i, words, _ in rows}
+    for i, words, _ in rows[::7]:
+        own = vector(words)
+        cosines = {j: sum(w * other.get(p, 0) for p, w in own.items()) for j, other in others.items()}
+        every = sorted((c for c in cosines.values() if c > 1e-6), reverse=True)[:15]
+        [(places, found)] = index.nearest([index.vectors.vector(index.vectors.counts(words))])
+        assert found.tolist() == pytest.approx(every, abs=2e-6)
+        assert [cosines[j] for j in index.ids[places].tolist()] == pytest.approx(every, abs=2e-6)
+
+
+def test_a_copy_finds_the_toxic_example(spark):
+    # Made-up texts: the insult of the toxic one occurs nowhere else.
+    rng = random.Random(5)
+    rows = [(i, text(rng, "aa", 30), 0) for i in range(200)] + [(500, "grumpf " + text(rng, "bb", 20), 1)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    [(score, evidence)] = learn_toxicity(examples, examples).scores([rows[-1][1]])
+    assert evidence[0] == 500 and score >= 0.3
 
 
 def test_calls_are_linked_ordered_and_checked(spark):
