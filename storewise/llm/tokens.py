@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words kept with their ids; beyond it the store starts anew, so memory stays bounded.
@@ -108,7 +110,11 @@ class TextEncoder:
 
 def forget_encoders() -> None:
     """Free what encoders have stored in this process, for tasks that need the memory and encode nothing."""
-    text_encoder.cache_clear()
+    if text_encoder.cache_info().currsize:
+        text_encoder.cache_clear()
+        # The stores of an encoder refer to each other, so only the collector frees them.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 @functools.lru_cache(maxsize=2)

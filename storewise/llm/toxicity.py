@@ -181,6 +181,7 @@ def words_by_label(sample: DataFrame) -> pd.DataFrame:
     """Every word of the sampled examples, with the number of texts of each label that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             found: Counter = Counter()
             for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
