@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("raw_orders", "dim_products", "dim_suppliers", "fact_inventory", "dq_rules")
+TABLES = ("raw_orders", "dim_products", "dim_suppliers", "fact_inventory", "stock_receipts", "order_outcomes", "dq_rules")
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
