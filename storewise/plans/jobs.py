@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storewise.catalog import job_dir, materialize, read_table, write_table
 from storewise.functions.expressions import money_sum
-from storewise.operators import merge, publish
+from storewise.operators import changes, merge, publish
 from storewise.operators import orders as ops
 from storewise.operators import quality as dq
 from storewise.operators import warehouse as wh
@@ -167,6 +167,17 @@ def orders_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge.merged_orders(merge.current_orders(spark, table_dir))
 
 
+def orders_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily changes of the current orders, one folder per day, for systems that keep a copy.
+
+    A rerun replaces the table, so no change is there twice.
+    """
+    path = os.path.join(job_dir(spark, "orders_change_feed", root), "order_changes")
+    found = changes.order_changes(read_table(spark, root, "raw_orders"))
+    write_table(found.hint("rebalance", "change_date"), path, ["change_date"])
+    return spark.read.schema(found.schema).parquet(path).select(found.columns)
+
+
 def products_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the product extract into its lasting history table and return all versions."""
     table_dir = os.path.join(job_dir(spark, "products_history", root), "product_history")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storewise.catalog import read_table
-from storewise.operators import inventory, merge, orders, reconcile
+from storewise.operators import inventory, merge, orders, outlook, reconcile
 from storewise.plans import jobs
 from storewise.plans import orders as order_sql
 from storewise.plans import warehouse as warehouse_sql
 
+#: Orders and outcomes known by then count.
+OUTLOOK_AS_OF = datetime.datetime(2026, 1, 1)
+
 
 def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
     """How far corrections, returns and cancellations move each month's revenue after it was first reported."""
@@ -28,6 +33,27 @@ def supplier_restock_delay(spark: SparkSession, root: str) -> DataFrame:
     return inventory.supplier_restock_delay(read_table(spark, root, "fact_inventory"))
 
 
+def revenue_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each month's revenue is kept, lost or still open, and how much of that will probably go."""
+    enriched = orders.enriched_orders(read_table(spark, root, "raw_orders"))
+    return outlook.revenue_outlook(enriched, read_table(spark, root, "order_outcomes"), OUTLOOK_AS_OF)
+
+
+#: The settled part of the outlook; the expected losses are learned and have no statement.
+REVENUE_BY_FATE_SQL = f"""
+WITH final AS (
+  SELECT order_id, max(struct_pack(final_at := final_at, outcome := outcome)).outcome AS outcome
+  FROM order_outcomes WHERE final_at < TIMESTAMP '{OUTLOOK_AS_OF}' GROUP BY 1),
+fates AS (
+  SELECT o.*, CASE WHEN f.order_id IS NULL THEN 'open' WHEN f.outcome IN ('returned', 'cancelled') THEN 'lost' ELSE 'kept' END AS fate
+  FROM ({order_sql.ORDERS_ENRICH_SQL}) o LEFT JOIN final f ON o.order_id = f.order_id
+  WHERE is_revenue AND order_date IS NOT NULL AND total_amount IS NOT NULL AND ingested_at < TIMESTAMP '{OUTLOOK_AS_OF}')
+SELECT order_month, {order_sql.money_sum_sql("CASE WHEN fate = 'kept' THEN total_amount END")} AS kept_revenue,
+       {order_sql.money_sum_sql("CASE WHEN fate = 'lost' THEN total_amount END")} AS lost_revenue,
+       {order_sql.money_sum_sql("CASE WHEN fate = 'open' THEN total_amount END")} AS open_revenue,
+       count(*) FILTER (fate = 'open') AS open_orders
+FROM fates GROUP BY 1"""
+
 REVENUE_RESTATEMENT_SQL = f"""
 SELECT coalesce(f.order_month, c.order_month) AS order_month,
        {order_sql.money_sum_sql('f.total_amount')} AS first_revenue,
