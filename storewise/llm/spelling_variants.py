@@ -49,6 +49,8 @@ def word_counts(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
     find = re.compile(f"[{LETTERS}]{{{min_letters},}}").findall
 
     def passed_on(counts: Counter) -> pa.RecordBatch:
+        # Texts without words leave an empty one.
+        del counts[b""]
         return pa.RecordBatch.from_arrays([pa.array([w.decode() for w in counts], pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +62,6 @@ def word_counts(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
                 if len(counts) > COUNTED_WORDS:
                     yield passed_on(counts)
                     counts.clear()
-            del counts[b""]
         yield passed_on(counts)
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)

@@ -66,6 +66,12 @@ def test_no_words(spark):
     assert spelling_variants.group_spelling_variants(docs.limit(0)).collect() == []
 
 
+def test_texts_without_words_add_no_word(spark, monkeypatch):
+    monkeypatch.setattr(spelling_variants, "COUNTED_WORDS", 2)
+    docs = spark.createDataFrame([("too short",), (None,), ("lettered worded spelled spelled",)], "text string").coalesce(1)
+    assert [tuple(r) for r in spelling_variants.word_counts(docs, 7, 2).collect()] == [("spelled", 2)]
+
+
 @pytest.mark.parametrize("a,b,near", [("abc", "abd", True), ("abc", "ab", True), ("bc", "abc", True), ("abc", "acb", False), ("abcd", "ab", False), ("aab", "ab", True), ("abc", "xbcd", False)])
 def test_one_edit(a, b, near):
     assert spelling_variants.one_edit_apart(a, b) == spelling_variants.one_edit_apart(b, a) == near
