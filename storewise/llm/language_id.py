@@ -14,20 +14,24 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storewise.catalog import materialize
 from storewise.llm.tokens import forget_encoders
 from storewise.llm.words import mix
 
 ORDER = 5
-#: Labelled documents per language on which scores and rejection are calibrated.
-CALIBRATION_DOCS = 500
+#: How sharply differences in bits may turn into chances; the one that suits all labelled documents best is taken.
+SHARPNESS = (1, 2, 4, 8, 16, 32)
+#: Medians are off by at most one rank in so many.
+MEDIAN_ACCURACY = 10_000
 #: Standard deviations above the mean from which a text is rejected.
 REJECT_AT = 6.0
 STORED_WORDS = 400_000
@@ -35,6 +39,8 @@ STORED_WORDS = 400_000
 TEXTS_AT_ONCE = 200
 WORDS_AT_ONCE = 20_000
 
+FOUND = "lang string, score double, rejected boolean"
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START, _END = "\x02", "\x03"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -177,58 +183,81 @@ def count_runs(examples: DataFrame) -> DataFrame:
     return sound.mapInArrow(count, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-class LanguageIdentifier:
-    """Models, a sharpness that turns bits into chances, and the usual bits per character of each language."""
-
-    def __init__(self, models: LanguageModels, measured: pd.DataFrame):
-        self.models = models
-        size = len(models.languages)
-        bits, length = np.array(measured["bits"].tolist()).reshape(-1, size + 1)[:, :size], measured["bits"].map(lambda x: x[-1]).to_numpy()
-        own = np.array([models.languages.index(x) for x in measured["lang"]], dtype=int)
-        chosen = {k: self._chances(bits, k)[np.arange(len(own)), own] for k in (1, 2, 4, 8, 16, 32)}
-        self.sharpness = max(chosen, key=lambda k: np.log(np.maximum(chosen[k], 1e-6)).sum())
-        self.usual = np.full((size, 3), [np.inf, 0, 0])
-        for place in range(size):
-            here = (own == place) & (length > 0)
-            if here.any():
-                spread = (bits[here, place] - np.median(bits[here, place])) ** 2
-                long = length[here] >= np.median(length[here])
-                # Documents differ by so much however long they are, and by so much more per character they lack.
-                self.usual[place] = np.median(bits[here, place]), spread[long].mean(), (spread * length[here]).mean()
-
-    @staticmethod
-    def _chances(bits: np.ndarray, sharpness: float) -> np.ndarray:
-        odds = np.exp2(-sharpness * (bits - bits.min(axis=1, keepdims=True))) if bits.size else bits
-        return odds / odds.sum(axis=1, keepdims=True)
-
-    def identify(self, texts: list[str | None]) -> pd.DataFrame:
-        found = self.models.text_bits(texts)
+class Calibration:
+    """A sharpness that turns bits into chances, and the usual bits per character of each language."""
+
+    def __init__(self, languages: list[str], sharpness: int, usual: np.ndarray):
+        self.languages, self.sharpness, self.usual = languages, sharpness, usual
+
+    def judge(self, found: np.ndarray) -> pd.DataFrame:
+        """Language, score and rejection of texts with these :meth:`LanguageModels.text_bits`."""
         bits, length = found[:, :-1], found[:, -1]
         best = bits.argmin(axis=1)
         need, (usual, between, within) = bits[np.arange(len(best)), best], self.usual[best].T
         far = need > usual + REJECT_AT * np.sqrt(between + within / np.maximum(length, 1))
-        score = self._chances(bits, self.sharpness)[np.arange(len(best)), best]
-        lang = np.where(length > 0, np.array(self.models.languages, dtype=object)[best], "und")
+        score = 1 / np.exp2(-self.sharpness * (bits - need[:, None])).sum(axis=1)
+        lang = np.where(length > 0, np.array(self.languages, dtype=object)[best], "und")
         return pd.DataFrame({"lang": lang, "score": np.where(length > 0, score, 0.0), "rejected": far | (length == 0)})
 
 
-def learn_languages(examples: DataFrame) -> LanguageIdentifier | None:
-    """Learn from all ``examples`` with ``text`` and ``lang``; rows where either is null are left out. None without any."""
+class LanguageIdentifier(NamedTuple):
+    models: LanguageModels
+    calibration: Calibration
+
+
+def _learn_models(examples: DataFrame) -> LanguageModels | None:
     runs = count_runs(examples).toArrow()
-    if not len(runs):
-        return None
-    models = LanguageModels(runs)
-    shared = examples.sparkSession.sparkContext.broadcast(models)
+    return LanguageModels(runs) if len(runs) else None
+
+
+def _bits_of(text: Column | str, models: LanguageModels, docs: DataFrame) -> Column:
+    """:meth:`LanguageModels.text_bits` for a text column of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_encoders()
         for texts in batches:
             yield pd.Series(list(shared.value.text_bits(texts.tolist())))
 
-    any_order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = examples.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    sample = sample.withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= CALIBRATION_DOCS)
-    measured = sample.select("lang", F.pandas_udf(measure, "array<double>")("text").alias("bits")).toPandas()
-    return LanguageIdentifier(models, measured[measured["lang"].isin(models.languages)])
+    return F.pandas_udf(measure, "array<double>")(text)
+
+
+def _calibrate(languages: list[str], measured: DataFrame) -> Calibration:
+    """Calibrate on all rows of ``measured``, which has the true ``lang`` and the ``bits`` of each text."""
+    size = len(languages)
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int")
+    known = measured.where(F.col("lang").isin(languages) & (F.col("bits")[size] > 0))
+    known = known.select("lang", F.slice("bits", 1, size).alias("bits"), F.element_at("bits", place).alias("own"), F.col("bits")[size].alias("length"))
+
+    def log_chance(sharpness: int) -> Column:
+        odds = F.aggregate("bits", F.lit(0.0), lambda total, other: total + F.pow(F.lit(2.0), sharpness * (F.col("own") - other)))
+        return F.ln(F.greatest(1 / odds, F.lit(1e-6)))
+
+    middles = [F.percentile_approx(c, 0.5, MEDIAN_ACCURACY).alias(f"usual_{c}") for c in ("own", "length")]
+    usual = known.groupBy("lang").agg(*middles, *(F.sum(log_chance(k)).alias(f"fit_{k}") for k in SHARPNESS)).toPandas()
+    sharpness = max(SHARPNESS, key=lambda k: usual[f"fit_{k}"].sum())
+    spread = F.pow(F.col("own") - F.col("usual_own"), F.lit(2.0))
+    # Documents differ by so much however long they are, and by so much more per character they lack.
+    between, within = F.avg(F.when(F.col("length") >= F.col("usual_length"), spread)), F.avg(spread * F.col("length"))
+    middle = measured.sparkSession.createDataFrame(usual[["lang", "usual_own", "usual_length"]], "lang string, usual_own double, usual_length double")
+    spreads = known.join(F.broadcast(middle), "lang").groupBy("lang", "usual_own").agg(between.alias("between"), within.alias("within")).toPandas()
+    return Calibration(languages, sharpness, spreads.set_index("lang").loc[languages].to_numpy(dtype=float))
+
+
+def learn_languages(examples: DataFrame) -> LanguageIdentifier | None:
+    """Learn from all ``examples`` with ``text`` and ``lang``; rows where either is null are left out. None without any."""
+    models = _learn_models(examples)
+    if models is None:
+        return None
+    measured = examples.select(F.col("lang").cast("string"), _bits_of("text", models, examples).alias("bits"))
+    return LanguageIdentifier(models, _calibrate(models.languages, materialize(measured, "language-bits")))
+
+
+def _judged(bits: Column | str, calibration: Calibration) -> Column:
+    def judge(found: pd.Series) -> pd.DataFrame:
+        return calibration.judge(np.array(found.tolist()).reshape(len(found), -1))
+
+    return F.pandas_udf(judge, FOUND)(bits)
 
 
 def language_of(text: Column | str, identifier: LanguageIdentifier | None, docs: DataFrame) -> Column:
@@ -239,11 +268,18 @@ def language_of(text: Column | str, identifier: LanguageIdentifier | None, docs:
     """
     if identifier is None:
         return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    return _judged(_bits_of(text, identifier.models, docs), identifier.calibration)
 
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        forget_encoders()
-        for texts in batches:
-            yield shared.value.identify(texts.tolist())
 
-    return F.pandas_udf(identify, "lang string, score double, rejected boolean")(text)
+def identify_languages(docs: DataFrame, learned: Column, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and ``language``, see :func:`language_of`, learned from the rows that ``learned`` selects.
+
+    The same as learning from these rows first, but each text is measured only once.
+    """
+    models = _learn_models(docs.where(learned))
+    if models is None:
+        return docs.select(*keep, language_of("text", None, docs).alias("language"))
+    example = F.when(learned, F.col("lang").cast("string"))
+    measured = materialize(docs.select(*keep, example.alias("_lang"), _bits_of("text", models, docs).alias("_bits")), "language-bits")
+    calibration = _calibrate(models.languages, measured.select(F.col("_lang").alias("lang"), F.col("_bits").alias("bits")))
+    return measured.select(*keep, _judged("_bits", calibration).alias("language"))

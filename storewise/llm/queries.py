@@ -42,9 +42,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, root, "documents")
     held_out = F.coalesce(_fold(5) == 0, F.lit(True))
-    identifier = language_id.learn_languages(docs.where(~held_out).select("text", "lang"))
-    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of("text", identifier, docs).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+    found = language_id.identify_languages(docs, ~held_out, ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.rejected")
 
 
 def labelled_toxicity(docs: DataFrame, labels: DataFrame, learned: Column) -> toxicity.NearestExamples | None:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from storewise.llm.language_id import ORDER, language_of, learn_languages
+from storewise.llm.language_id import ORDER, identify_languages, language_of, learn_languages
 from storewise.llm.tool_calls import canonical_json, dependency_levels, link_tool_calls
 from storewise.llm.toxicity import learn_toxicity, toxicity_of
 
@@ -48,6 +50,21 @@ def test_language_models_hold_every_run(spark):
     assert len(models.keys[-1]) - 1 == len(runs)
 
 
+def test_languages_are_calibrated_on_all_examples(spark):
+    rng = random.Random(5)
+    rows = [(i, text(rng, lang, rng.randint(3, 9)), lang) for i, lang in enumerate(["aa", "bb"] * 1501)]
+    docs = spark.createDataFrame([*rows, (9000, None, "aa"), (9001, "12", "bb")], "doc_id long, text string, lang string")
+    identifier = learn_languages(docs)
+    models, calibration = identifier
+    for place, lang in enumerate(["aa", "bb"]):
+        found = models.text_bits([words for _, words, own in rows if own == lang])
+        need, length = found[:, place], found[:, -1]
+        spread = (need - np.median(need)) ** 2
+        assert calibration.usual[place] == pytest.approx([np.median(need), spread[length >= np.median(length)].mean(), (spread * length).mean()], rel=1e-9)
+    apart = docs.select("doc_id", language_of("text", identifier, docs).alias("language"))
+    assert sorted(identify_languages(docs, F.lit(True), ["doc_id"]).collect()) == sorted(apart.collect())
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(2)
 
