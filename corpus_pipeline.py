@@ -25,9 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are in none of the known languages, or have no letters."""
-    identifier = language_id.learn_languages(docs)
-    found = docs.withColumn("_language", language_id.language_of("text", identifier, docs))
-    return found.where(~F.col("_language.rejected")).drop("_language")
+    return language_id.identify_languages(docs, F.lit(True), docs.columns).where(~F.col("language.rejected")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
