@@ -11,6 +11,7 @@ bounded by the calendar, not by the data volume.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -374,28 +375,30 @@ def payment_mix_by_city(enriched: DataFrame, methods: Sequence[str] = PAYMENT_ME
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Exact profile of every column in one aggregation: rows, nulls (NaN counts as null), distinct, empty."""
-    exprs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
+    """Exact profile of every column: rows, nulls (NaN counts as null), distinct, empty.
+
+    Each column is counted by value on its own, so a task holds the values of one column at a time.
+    """
+    profiles = []
+    for field in df.schema.fields:
         c = F.col(field.name)
-        is_float = isinstance(field.dataType, (DoubleType, FloatType))
-        value = nan_to_null(c) if is_float else c
-        exprs.append(F.count_if(value.isNull()).alias(f"_n{i}"))
-        exprs.append(F.count_distinct(value).alias(f"_d{i}"))
-        empty = F.count_if(c == "") if isinstance(field.dataType, StringType) else F.lit(0).cast("long")
-        exprs.append(empty.alias(f"_e{i}"))
-    wide = df.agg(*exprs)
-    rows = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_n{i}").alias("null_count"),
-            F.col(f"_d{i}").alias("distinct_count"),
-            F.col(f"_e{i}").alias("empty_count"),
+        value = nan_to_null(c) if isinstance(field.dataType, (DoubleType, FloatType)) else c
+        values = df.select(value.alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+        empty = F.col("value") == "" if isinstance(field.dataType, StringType) else F.lit(False)
+
+        def rows(which: Column) -> Column:
+            return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0).cast("long"))
+
+        profiles.append(
+            values.agg(
+                F.lit(field.name).alias("column_name"),
+                rows(F.lit(True)).alias("rows"),
+                rows(F.col("value").isNull()).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+                rows(empty).alias("empty_count"),
+            )
         )
-        for i, field in enumerate(df.schema.fields)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    return reduce(DataFrame.unionAll, profiles)
 
 
 def daily_volume_anomaly(raw: DataFrame, days: int = 28, sigmas: float = 3.0) -> DataFrame:
