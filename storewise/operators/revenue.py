@@ -157,21 +157,26 @@ BUSINESS_COLUMNS = (
 
 
 def duplicate_orders_report(raw: DataFrame) -> DataFrame:
-    """Order ids delivered more than once: records, verbatim copies, and whether contents differ."""
-    content = F.struct(*BUSINESS_COLUMNS)
+    """Order ids delivered more than once: records, verbatim copies, and whether contents differ.
+
+    Contents are compared only for these ids, so most of the feed is never grouped by content.
+    """
     per_id = raw.groupBy("order_id").agg(
         F.count("*").alias("delivered_rows"),
         F.count_distinct("ingest_seq").alias("distinct_records"),
-        F.count_distinct(content).alias("_versions"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    return per_id.where(F.col("delivered_rows") > 1).select(
+    repeated = materialize(per_id.where(F.col("delivered_rows") > 1), "repeated-orders")
+    same_id = F.col("order_id").eqNullSafe(F.col("_id"))
+    contents = raw.select(*BUSINESS_COLUMNS).join(repeated.select(F.col("order_id").alias("_id")), same_id, "left_semi").distinct()
+    versions = contents.groupBy(F.col("order_id").alias("_id")).agg((F.count("*") > 1).alias("differing"))
+    return repeated.join(versions, same_id).select(
         "order_id",
         "delivered_rows",
         "distinct_records",
         (F.col("delivered_rows") - F.col("distinct_records")).alias("verbatim_copies"),
-        (F.col("_versions") > 1).alias("differing"),
+        "differing",
         "first_ingested_at",
         "last_ingested_at",
     )
