@@ -6,6 +6,9 @@ token of the shorter prefix before it: merging the bytes of both by rank gives
 the same two tokens again. Storing the last token of every prefix makes each
 byte a small step, whatever the length of the text; bytes can be appended
 without encoding the text again, and after an edit only the bytes near it are.
+
+The words of a corpus are short. Those that are new to a task are merged by rank
+instead, many at once, which gives the same tokens.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import functools
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 STORED_WORDS = 250_000
 STORED_PAIRS = 500_000
 STORED_LENGTH = 48
+#: Letters of the texts whose new words are encoded together.
+LETTERS_AT_ONCE = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -164,42 +169,103 @@ class PieceEncoding:
         return found[::-1]
 
 
+class PairMerges:
+    """Merges the bytes of many short pieces by rank, one merge in each piece at a time."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ranks = vocabulary.ranks
+        self.ranks, self.size = ranks, max(ranks.values()) + 1
+        self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
+        splits = ((t[:i], t[i:], rank) for t, rank in ranks.items() for i in range(1, len(t)))
+        pairs = np.array([(ranks[a] * self.size + ranks[b], rank) for a, b, rank in splits if a in ranks and b in ranks], dtype=np.int64).reshape(-1, 2)
+        pairs = pairs[pairs[:, 0].argsort()]
+        # No pair comes last, so that each search ends at some place.
+        self.keys, self.merged = np.append(pairs[:, 0], self.size**2), np.append(pairs[:, 1], self.size)
+
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes; ``size`` if none."""
+        keys = left * self.size + right
+        places = self.keys.searchsorted(keys)
+        return np.where(self.keys[places] == keys, self.merged[places], self.size)
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece as 32-bit integers."""
+        found = [array("i", [self.ranks[p]]).tobytes() if p in self.ranks else b"" for p in pieces]
+        open_ = [i for i, ids in enumerate(found) if not ids and pieces[i]]
+        data = np.frombuffer(b"".join(pieces[i] for i in open_), dtype=np.uint8)
+        owner, ids = np.repeat(np.arange(len(open_)), [len(pieces[i]) for i in open_]), self.of_byte[data]
+        if len(ids) and ids.min() < 0:
+            raise ValueError(f"byte {data[ids.argmin()]} is not in the vocabulary")
+        merged = np.append(np.where(owner[1:] == owner[:-1], self._merged(ids[:-1], ids[1:]), self.size), self.size)[: len(ids)]
+        done = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(merged, starts), np.diff(starts, append=len(ids)))
+            going = best < self.size
+            done.append((owner[~going], ids[~going]))
+            owner, ids, merged, best = owner[going], ids[going], merged[going], best[going]
+            # Of equal merges in a piece, the leftmost comes first.
+            at = np.flatnonzero(merged == best)
+            at = at[np.diff(owner[at], prepend=-1) > 0]
+            ids[at] = merged[at]
+            kept = np.ones(len(ids), dtype=bool)
+            kept[at + 1] = False
+            owner, ids, merged = owner[kept], ids[kept], merged[kept]
+            at -= np.arange(len(at))
+            for left in (at[at > 0] - 1, at):
+                right = np.minimum(left + 1, len(ids) - 1)
+                merged[left] = np.where((owner[left] == owner[right]) & (left < right), self._merged(ids[left], ids[right]), self.size)
+        if done:
+            owner, ids = (np.concatenate(part) for part in zip(*done, strict=True))
+            packed = ids[owner.argsort(kind="stable")].astype(np.int32).tobytes()
+            ends = 4 * np.cumsum(np.bincount(owner, minlength=len(open_)))
+            for i, start, end in zip(open_, [0, *ends.tolist()], ends.tolist(), strict=False):
+                found[i] = packed[start:end]
+        return found
+
+
 class Encoder:
-    """Encodes texts whose pieces, the matches of a pattern, are encoded apart."""
+    """Encodes texts whose pieces, the matches of a pattern, are encoded apart.
+
+    The short pieces of words that are new are merged together; a long one is encoded by its prefixes.
+    """
 
     def __init__(self, vocabulary: Vocabulary, pattern: str):
         self.vocabulary = vocabulary
+        self.merges = PairMerges(vocabulary)
         self.split = regex.compile(pattern).findall
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _encoded(self, piece: str) -> bytes:
-        return array("i", PieceEncoding(self.vocabulary, piece.encode()).ids()).tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        known = self.pieces.get(piece)
-        if known is None:
-            known = self._encoded(piece)
-            if len(piece) <= STORED_LENGTH:
-                self.pieces[piece] = known
-        return known
-
-    def _word(self, word: str) -> bytes:
-        known = self.words.get(word)
-        if known is None:
-            pieces = self.split(word)
-            # A word of one piece needs no entry among the pieces.
-            known = self._encoded(word) if len(pieces) == 1 else b"".join(map(self._piece, pieces))
-            if len(word) <= STORED_LENGTH:
-                self.words[word] = known
-        return known
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as 32-bit integers; none for a null or empty text."""
-        for store in (self.words, self.pieces):
-            if len(store) > STORED_WORDS:
-                store.clear()
-        return b"".join(map(self._word, _WORD_START.split(text))) if text else b""
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        split = [self.split(word) for word in words]
+        pieces = list({piece for own in split for piece in own})
+        short = [piece for piece in pieces if len(piece) <= STORED_LENGTH]
+        known = dict(zip(short, self.merges.encode([piece.encode() for piece in short]), strict=True))
+        for piece in pieces:
+            if piece not in known:
+                known[piece] = array("i", PieceEncoding(self.vocabulary, piece.encode()).ids()).tobytes()
+        return {word: b"".join([known[piece] for piece in own]) for word, own in zip(words, split, strict=True)}
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as 32-bit integers; none for a null or empty text."""
+        some, size = [], 0
+        for text in texts:
+            some.append(_WORD_START.split(text) if text else [])
+            size += len(text or "")
+            if size > LETTERS_AT_ONCE:
+                yield from self._encode_some(some)
+                some, size = [], 0
+        yield from self._encode_some(some)
+
+    def _encode_some(self, texts: list[list[str]]) -> Iterator[bytes]:
+        if len(self.words) > STORED_WORDS:
+            self.words.clear()
+        new = self._encode_new(list(set().union(*texts).difference(self.words)))
+        self.words.update(new)
+        yield from [b"".join(map(self.words.__getitem__, words)) for words in texts]
+        for word in new:
+            if len(word) > STORED_LENGTH:
+                del self.words[word]
 
 
 #: The pattern for the rank files starts a piece at every space before a visible character.
@@ -225,7 +291,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(ranks_path, pattern)
         for batch in batches:
-            parts = [own.encode(text.as_py()) for text in batch["text"]]
+            parts = list(own.encode(text.as_py() for text in batch["text"]))
             ends = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), dtype=np.int32)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])

@@ -105,6 +105,15 @@ def test_prefix_encoding_equals_rank_merging(vocabulary, docs):
         assert row["content"] == text.encode()
 
 
+def test_pieces_merged_together_equal_those_merged_alone(vocabulary):
+    rng = random.Random(3)
+    pieces = ["".join(rng.choice("aaabeéthing on") for _ in range(rng.randint(0, 30))).encode() for _ in range(500)]
+    merges = prefix_bpe.PairMerges(vocabulary)
+    for some in (pieces, pieces[:1], [b"", b"x"], []):
+        expected = [[vocabulary.ranks[p]] if p in vocabulary.ranks else vocabulary.merge(p) for p in some]
+        assert [np.frombuffer(ids, dtype=np.int32).tolist() for ids in merges.encode(some)] == expected
+
+
 def test_tokens_meet_if_merging_keeps_them(vocabulary):
     rng, tokens = random.Random(5), list(vocabulary.reachable.values())
     for few in (300, 3000, len(tokens)):
