@@ -2,13 +2,12 @@
 
 Letters fall into groups, and a word is described by how many letters of each
 group it has. One inserted, deleted or replaced letter changes that description
-by one more in some group, one less in some group, or both. Words are arranged
-in a trie by these counts, group after group, and a search walks down it with
-one surplus and one deficit to spend. One edit leaves either the first or the second
-half of a word as it is, so at the leaves that it reaches only words with the same
-half are compared letter by letter.
+by one more in some group, one less in some group, or both. Words are stored
+by these counts, and a search looks up all counts that one surplus and one deficit
+can lead to. One edit leaves either the first or the second half of a word as it is,
+so of the words found there only those with the same half are compared letter by letter.
 
-The first levels of the trie deal the words out to tasks: each word is looked for
+The counts of the first groups deal the words out to tasks: each word is looked for
 in every branch that its surplus and deficit can reach.
 """
 
@@ -29,14 +28,16 @@ from storewise.catalog import materialize
 LETTERS = "A-Za-zÀ-ÿ"
 #: Letters that form a group each; all others form one more.
 FREQUENT_LETTERS = "eainrtosluhcd"
-#: Levels of the trie that deal words out to tasks.
+#: The first groups, whose counts deal words out to tasks.
 DEALT = 2
+#: Room for one count where all counts of a word form one number; no word has as many letters.
+COUNT_BITS = 32
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 150_000
 #: Words of one branch that a task searches; larger branches are split.
 BRANCH_WORDS = 50_000
 
-#: Words looked for together, which share a walk down the trie if their letters agree.
+#: Words looked for together, which share a search if their letters agree.
 AT_ONCE = 20_000
 #: Words that a task has to do with on average.
 TASK_WORDS = 10_000
@@ -67,10 +68,14 @@ def word_counts(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def letter_counts(word: str) -> list[int]:
-    """How many letters of each group a word has."""
-    counts = [*map(word.count, FREQUENT_LETTERS)]
-    return [*counts, len(word) - sum(counts)]
+def counts_key(word: str) -> int:
+    """How many letters of each group a word has, side by side in one number."""
+    key = rest = 0
+    for i, letter in enumerate(FREQUENT_LETTERS):
+        if n := word.count(letter):
+            key += n << COUNT_BITS * i
+            rest += n
+    return key + (len(word) - rest << COUNT_BITS * len(FREQUENT_LETTERS))
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -85,40 +90,28 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[same:] == b[same + 1 :]
 
 
-class CountTrie:
-    """Words under the counts of their letters, one level per group from ``first`` on.
+class CountedWords:
+    """Words under the counts of their letters, from group ``first`` on.
 
-    The words of a leaf are equally long. It holds them by their first half and by their second half.
+    The words under one key are equally long. They are held by their first half and by their second half.
     """
 
     def __init__(self, words: list[str], frequencies: list[int], first: int):
-        self.root: dict = {}
-        self.first = first
+        self.leaves: dict[int, tuple] = {}
+        unit = [1 << COUNT_BITS * i for i in range(first, len(FREQUENT_LETTERS) + 1)]
+        one_more, one_less = [0, *unit], [0, *(-u for u in unit)]
+        #: What to add to a key for all counts with at most so many letters more and less.
+        self.steps = {(s, d): sorted({u + v for u in one_more[: 1 + s * len(unit)] for v in one_less[: 1 + d * len(unit)]}) for s in (0, 1) for d in (0, 1)}
+        self.dealt = (1 << COUNT_BITS * first) - 1
         for word, n in zip(words, frequencies, strict=True):
-            node, (*path, last) = self.root, letter_counts(word)[first:]
-            for count in path:
-                node = node.setdefault(count, {})
             half = len(word) // 2
-            _, _, heads, tails = node.setdefault(last, (half, half - len(word), {}, {}))
+            _, _, heads, tails = self.leaves.setdefault(counts_key(word) & ~self.dealt, (half, half - len(word), {}, {}))
             heads.setdefault(word[:half], []).append((-n, word))
             tails.setdefault(word[half:], []).append((-n, word))
 
-    def reach(self, counts: list[int], surplus: int, deficit: int) -> list[tuple]:
+    def reach(self, key: int, surplus: int, deficit: int) -> list[tuple]:
         """Leaves whose counts have at most so many letters more and less."""
-        found: list = []
-        last = len(counts) - 1
-
-        def descend(node: dict, level: int, surplus: int, deficit: int) -> None:
-            count = counts[level]
-            for other, more, less in ((count, 0, 0), (count + 1, 1, 0), (count - 1, 0, 1)):
-                if more <= surplus and less <= deficit and (child := node.get(other)) is not None:
-                    if level == last:
-                        found.append(child)
-                    else:
-                        descend(child, level + 1, surplus - more, deficit - less)
-
-        descend(self.root, self.first, surplus, deficit)
-        return found
+        return [*filter(None, map(self.leaves.get, map((key & ~self.dealt).__add__, self.steps[surplus, deficit])))]
 
 
 def near_at(word: str, leaves: list[tuple]) -> list[tuple[int, str]]:
@@ -135,7 +128,7 @@ def near_at(word: str, leaves: list[tuple]) -> list[tuple[int, str]]:
 def _near_words(rows: pa.Table) -> pa.Table:
     """What the words of a branch, and those looked for there, have near them: how many words, and the most frequent."""
     own = rows.filter(rows["own"])
-    trie = CountTrie(own["word"].to_pylist(), own["n"].to_pylist(), DEALT)
+    counted = CountedWords(own["word"].to_pylist(), own["n"].to_pylist(), DEALT)
     asked = zip(*(rows[c].to_pylist() for c in ("surplus", "deficit", "visits", "word", "n")), strict=True)
     tally: dict = {}
 
@@ -144,8 +137,8 @@ def _near_words(rows: pa.Table) -> pa.Table:
         tally[word] = (count + len(near), min(best, *near))
 
     for some in batched(asked, AT_ONCE):
-        for path, words in groupby(sorted((letter_counts(a[3]), *a) for a in some), key=lambda a: a[:3]):
-            leaves = trie.reach(*path)
+        for path, words in groupby(sorted((counts_key(a[3]), *a) for a in some), key=lambda a: a[:3]):
+            leaves = counted.reach(*path)
             for *_, visits, word, n in words:
                 if near := near_at(word, leaves):
                     add(word, *near)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -75,3 +76,20 @@ def test_texts_without_words_add_no_word(spark, monkeypatch):
 @pytest.mark.parametrize("a,b,near", [("abc", "abd", True), ("abc", "ab", True), ("bc", "abc", True), ("abc", "acb", False), ("abcd", "ab", False), ("aab", "ab", True), ("abc", "xbcd", False)])
 def test_one_edit(a, b, near):
     assert spelling_variants.one_edit_apart(a, b) == spelling_variants.one_edit_apart(b, a) == near
+
+
+def test_all_words_within_one_letter_more_and_less_are_reached():
+    rng = random.Random(4)
+    words = list({"".join(rng.choice("eaixyz") for _ in range(rng.randint(2, 5))) for _ in range(300)})
+    groups = [*spelling_variants.FREQUENT_LETTERS, None]
+
+    def counts(word):
+        return [sum((c if c in groups else None) == g for c in word) for g in groups][2:]
+
+    counted = spelling_variants.CountedWords(words, [1] * len(words), 2)
+    for word in words[:50]:
+        for surplus, deficit in ((1, 1), (0, 1), (0, 0)):
+            changes = {w: [b - a for a, b in zip(counts(word), counts(w), strict=True)] for w in words}
+            expected = {w for w, c in changes.items() if sum(x for x in c if x > 0) <= surplus and -sum(x for x in c if x < 0) <= deficit}
+            leaves = counted.reach(spelling_variants.counts_key(word), surplus, deficit)
+            assert {w for _, _, heads, _ in leaves for some in heads.values() for _, w in some} == expected
