@@ -67,8 +67,11 @@ class WordVectors:
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Places and weights of a vector of length 1; empty without known words."""
-        places = np.fromiter(counts.keys(), np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[places]
+        return self.weighted(np.fromiter(counts.keys(), np.int64, len(counts)), np.fromiter(counts.values(), float, len(counts)))
+
+    def weighted(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same from the places of different words and how often each occurs."""
+        weights = (1 + np.log(counts)) * self.weights[places]
         length = np.sqrt(weights @ weights)
         return (places, weights / length) if length else (places[:0], weights[:0])
 
@@ -76,21 +79,23 @@ class WordVectors:
 class NearestExamples:
     """A block-max inverted index over labelled examples."""
 
-    def __init__(self, vectors: WordVectors, examples: pd.DataFrame, shares: dict[int, float]):
+    def __init__(self, vectors: WordVectors, examples: pa.Table, shares: dict[int, float]):
         self.vectors = vectors
-        known = [(e, vectors.vector(dict(zip(e.places, e.counts, strict=True)))) for e in examples.itertuples()]
-        blank = [e for e, v in known if not len(v[0])]
-        known = [(e, v) for e, v in known if len(v[0])]
+        ids, labels = examples["example_id"].to_pylist(), examples["label"].to_pylist()
+        # Arrays of whole columns, since a Python object per word would take several times their memory.
+        words = zip(examples["places"], examples["counts"], strict=True)
+        known = [(*e, vectors.weighted(*(part.values.to_numpy() for part in w))) for *e, w in zip(ids, labels, words, strict=True)]
+        blank = [label for _, label, v in known if not len(v[0])]
         # Examples with the same most telling word lie together, so that whole blocks can be passed over.
-        known.sort(key=lambda one: (int(one[1][0][one[1][1].argmax()]), one[0].example_id))
-        self.ids = np.array([e.example_id for e, _ in known])
-        self.labels = np.array([e.label for e, _ in known], dtype=int)
+        known = sorted((one for one in known if len(one[2][0])), key=lambda one: (int(one[2][0][one[2][1].argmax()]), one[0]))
+        self.ids = np.array([e for e, _, _ in known])
+        self.labels = np.array([label for _, label, _ in known], dtype=int)
         self.weights = np.array([shares[0], shares[1]])
         self.blocks = -(-len(known) // BLOCK)
-        self._store_postings([v for _, v in known])
-        toxic = sum(shares[1] for e in blank if e.label)
-        self.blank_score = toxic / max(toxic + sum(shares[0] for e in blank if not e.label), 1e-9)
-        own = [self.vote(*found) for found in self.nearest([v for _, v in known], apart=True)]
+        self._store_postings([v for _, _, v in known])
+        toxic = sum(shares[1] for label in blank if label)
+        self.blank_score = toxic / max(toxic + sum(shares[0] for label in blank if not label), 1e-9)
+        own = [self.vote(*found) for found in self.nearest([v for _, _, v in known], apart=True)]
         self.steps = np.linspace(0, 1, 11)
         bins = np.clip(np.digitize(own, self.steps) - 1, 0, 9) if own else np.zeros(0, dtype=int)
         share = self.weights[self.labels]
@@ -177,7 +182,7 @@ class NearestExamples:
         return float(self.chances[min(int(vote * 10), 9)])
 
 
-def words_by_label(sample: DataFrame) -> pd.DataFrame:
+def words_by_label(sample: DataFrame) -> pa.Table:
     """Every word of the sampled examples, with the number of texts of each label that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,13 +195,13 @@ def words_by_label(sample: DataFrame) -> pd.DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(labels, pa.int32()), pa.array(found.values(), pa.int64())], ["word", "label", "n"])
 
     counts = sample.select("text", "label").mapInArrow(count, "word string, label int, n long").groupBy("word")
-    return counts.agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1))).orderBy("word").toPandas()
+    return counts.agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1))).orderBy("word").toArrow()
 
 
-def telling_weights(words: pd.DataFrame, used: dict[int, int]) -> np.ndarray:
+def telling_weights(words: pa.Table, used: dict[int, int]) -> np.ndarray:
     """Weight of each word by how far apart its shares of texts lie between the labels."""
     n0, n1 = max(used.get(0, 0), 1), max(used.get(1, 0), 1)
-    has0, has1 = words["n0"].to_numpy(float), words["n1"].to_numpy(float)
+    has0, has1 = words["n0"].to_numpy().astype(float), words["n1"].to_numpy().astype(float)
     pooled = (has0 + has1 + 1) / (n0 + n1 + 2)
     apart = np.abs(has1 / n1 - has0 / n0) / np.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1))
     return LEAST_WEIGHT + (np.minimum(apart, MOST_TELLING) / TELLING) ** 2
@@ -217,8 +222,9 @@ def word_rarity(corpus: DataFrame, words: list[str]) -> np.ndarray:
         some = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["word", "n"])
 
-    counted = corpus.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    n = counted.set_index("word")["n"].reindex(range(len(words) + 1), fill_value=0).to_numpy()
+    counted = corpus.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(len(words) + 1, dtype=np.int64)
+    n[counted["word"].to_numpy()] = counted["n"].to_numpy()
     return np.log((n[-1] + 1) / (n[:-1] + 1)) + 1
 
 
@@ -248,9 +254,9 @@ def learn_toxicity(labels: DataFrame, corpus: DataFrame) -> NearestExamples | No
     sample = texts.groupBy(F.col("doc_id").alias("example_id"), "label").agg(F.min("text").alias("text"))
     sample = materialize(sample, "toxicity-examples")
     used = {label: min(n, EXAMPLES) for label, n in totals.items()}
-    words = words_by_label(sample)
-    vectors = WordVectors(words["word"].tolist(), telling_weights(words, used))
-    vectors.weights = vectors.weights * word_rarity(corpus, words["word"].tolist())
+    counted = words_by_label(sample)
+    words = counted["word"].to_pylist()
+    vectors = WordVectors(words, telling_weights(counted, used) * word_rarity(corpus, words))
     shared = corpus.sparkSession.sparkContext.broadcast(vectors)
 
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -259,7 +265,7 @@ def learn_toxicity(labels: DataFrame, corpus: DataFrame) -> NearestExamples | No
             yield pd.DataFrame({"places": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
 
     described = F.pandas_udf(describe, "places array<long>, counts array<long>")("text").alias("d")
-    kept = sample.select("example_id", "label", described).select("example_id", "label", "d.*").orderBy("label", "example_id").toPandas()
+    kept = sample.select("example_id", "label", described).select("example_id", "label", "d.*").orderBy("label", "example_id").toArrow()
     # What each example stands for, where a label has more than the sample takes.
     shares = {label: totals.get(label, 0) / max(used.get(label, 0), 1) for label in (0, 1)}
     return NearestExamples(vectors, kept, shares)
