@@ -36,15 +36,15 @@ ORDER_SUMMARIES = {
 def run_order_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean and enrich the feed, write the enriched orders, the quarantine and four summaries.
 
-    The feed is deduplicated once, and the summaries read the written
-    enriched table. Returns one row of run statistics computed
+    The feed is shuffled once, to judge every row, and the summaries read the
+    written enriched table. Returns one row of run statistics computed
     from the written tables in a single aggregation.
     """
     enriched_path = os.path.join(out_dir, "enriched_orders")
     quarantine_path = os.path.join(out_dir, "quarantined_orders")
-    firsts = materialize(ops.first_records(raw), "first-orders")
-    write_table(ops.enrich_orders(ops.apply_cleaning(firsts)), enriched_path)
-    write_table(ops.quarantine_orders(raw, firsts), quarantine_path)
+    judged = materialize(ops.judge_orders(raw), "judged-orders")
+    write_table(ops.enrich_orders(ops.repair_values(judged.where("reason IS NULL").drop("reason"))), enriched_path)
+    write_table(judged.where("reason IS NOT NULL"), quarantine_path)
     enriched = spark.read.parquet(enriched_path)
     for name, summarize in ORDER_SUMMARIES.items():
         write_table(summarize(enriched).coalesce(1), os.path.join(out_dir, name))

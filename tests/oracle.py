@@ -67,3 +67,8 @@ def assert_same(df, root: str, sql: str, ordered: bool = False) -> None:
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def shuffles(df) -> int:
+    """How many shuffles the plan of ``df`` has."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from storewise.catalog import job_dir, read_table
 from storewise.operators import merge, revenue
 from storewise.operators import orders as ops
+from storewise.operators.sizing import spread_by_key
 from storewise.plans import jobs, orders, quality, warehouse
-from tests.oracle import spark_rows
+from tests.oracle import shuffles, spark_rows
 
 
 def _same(a, b):
@@ -24,6 +25,16 @@ def test_cleaning_writes_unreadable_dates(spark, odd_dir):
     _same(written, ops.quarantine_orders(read_table(spark, odd_dir, "raw_orders")).where(F.col("reason") == ops.BAD_DATE))
 
 
+def test_order_job_spreads_a_large_feed(spark, odd_dir, monkeypatch):
+    raw = read_table(spark, odd_dir, "raw_orders")
+    want = ops.judge_orders(raw)
+    monkeypatch.setattr(ops, "spread_by_key", lambda df, key: spread_by_key(df, key, rows_per_task=100))
+    spread = ops.judge_orders(raw)
+    assert spread.rdd.getNumPartitions() == -(-raw.count() // 100) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert shuffles(spread) == 1
+    _same(spread, want)
+
+
 def test_every_snapshot_is_written_once(spark, odd_dir):
     first = warehouse.inventory_quarantine(spark, odd_dir)
     warehouse.inventory_quarantine(spark, odd_dir)
