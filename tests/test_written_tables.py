@@ -25,6 +25,10 @@ def test_cleaning_writes_unreadable_dates(spark, odd_dir):
     _same(written, ops.quarantine_orders(read_table(spark, odd_dir, "raw_orders")).where(F.col("reason") == ops.BAD_DATE))
 
 
+def test_rejected_orders_take_one_shuffle(spark, odd_dir):
+    assert shuffles(ops.quarantine_orders(read_table(spark, odd_dir, "raw_orders"))) == 1
+
+
 def test_order_job_spreads_a_large_feed(spark, odd_dir, monkeypatch):
     raw = read_table(spark, odd_dir, "raw_orders")
     want = ops.judge_orders(raw)
