@@ -10,7 +10,7 @@ from storewise.catalog import read_table
 from storewise.operators import merge
 from storewise.operators import orders as ops
 from storewise.plans import jobs
-from tests.oracle import spark_rows
+from tests.oracle import shuffles, spark_rows
 
 
 def _same(a, b):
@@ -120,6 +120,15 @@ def test_incremental_takes_orders_that_arrive_later_on_the_newest_day(spark, scr
         _same(merge.incremental_enriched(spark, table), ops.enriched_orders(raw))
 
 
+def test_orders_decided_once_are_read_without_a_shuffle(spark, odd_dir, scratch):
+    raw = read_table(spark, odd_dir, "raw_orders")
+    table = os.path.join(scratch, "once")
+    merge.run_incremental_orders(spark, raw, table)
+    got = merge.incremental_enriched(spark, table)
+    assert shuffles(got) == 0
+    _same(got, ops.enriched_orders(raw))
+
+
 def test_jobs_rerun_write_the_same(spark, small_dir):
     a = jobs.order_etl_job(spark, small_dir).collect()
     b = jobs.order_etl_job(spark, small_dir).collect()
