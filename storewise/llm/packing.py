@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.catalog import materialize
-from storewise.llm.tokens import text_encoder
+from storewise.llm.tokens import forget_encoders, text_encoder
 
 
 def fullest_combination(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -129,6 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     ranked = pieces.join(before, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         # Ranks of one length lie between those of the next smaller and larger length.
         span = int(plan[:, 2].max(initial=0)) + 1
         keys = plan[:, 0] * span + plan[:, 1]
