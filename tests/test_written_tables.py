@@ -34,8 +34,9 @@ def test_order_job_spreads_a_large_feed(spark, odd_dir, monkeypatch):
     want = ops.judge_orders(raw)
     monkeypatch.setattr(ops, "spread_by_key", lambda df, key: spread_by_key(df, key, rows_per_task=100))
     spread = ops.judge_orders(raw)
-    assert spread.rdd.getNumPartitions() == -(-raw.count() // 100) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Asked first, since a plan that has run is shown twice.
     assert shuffles(spread) == 1
+    assert spread.rdd.getNumPartitions() == -(-raw.count() // 100) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     _same(spread, want)
 
 
