@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import functools
 import gc
 import json
@@ -24,6 +25,7 @@ _MARKS = frozenset(".,;:!?)\"|")
 #: Byte-level vocabularies write visible Latin-1 characters as themselves and other bytes as characters from 256 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+_SYMBOLS = "".join(chr(_BYTE_SYMBOLS.get(b, b)) for b in range(256))
 _PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
@@ -40,7 +42,7 @@ class _Pieces(dict):
         self.tokenize = tokenizer.model.tokenize
 
     def encode(self, piece: str) -> bytes:
-        symbols = piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        symbols, _ = codecs.charmap_decode(piece.encode(), "strict", _SYMBOLS)
         return array("I", [t.id for t in self.tokenize(symbols)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
@@ -50,6 +52,10 @@ class _Pieces(dict):
         return packed
 
 
+class _NoWordStart(Exception):
+    """A text has a space before white space or at its end, where no word starts."""
+
+
 class _Words(dict):
     """Ids of a word with the space before it, or of the first word of a text, without one."""
 
@@ -59,6 +65,8 @@ class _Words(dict):
         self.pieces, self.prefix, self.bare = pieces, prefix, self if bare is None else bare
 
     def __missing__(self, word: str) -> bytes:
+        if self.prefix and (not word or word[0].isspace()):
+            raise _NoWordStart
         text = self.prefix + word
         line, end, rest = word.partition("\n")
         if line and rest and not line[-1].isspace() and not rest[0].isspace():
@@ -104,8 +112,14 @@ class TextEncoder:
         for store in (self.first, self.later, self.pieces):
             if len(store) > STORED_WORDS:
                 store.clear()
-        words = _WORD_START.split(text)
-        return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
+        try:
+            return self._joined(text.split(" "))
+        except _NoWordStart:
+            return self._joined(_WORD_START.split(text))
+
+    def _joined(self, words: list[str]) -> bytes:
+        later = b"".join(map(self.later.__getitem__, words[1:]))
+        return self.first[words[0]] + later
 
 
 def forget_encoders() -> None:

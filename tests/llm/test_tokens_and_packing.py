@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from storewise.llm import packing, prefix_bpe, token_files
+from storewise.llm import packing, prefix_bpe, token_files, tokens
 from storewise.llm.tokens import TextEncoder, tokenizer_path
 
 # Made-up texts with the cases that split or merge unusually.
@@ -27,6 +27,19 @@ def whole(encoder, text):
     return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_equal_whole_texts():
+    encoder, spaces = TextEncoder(tokenizer_path("byte_bpe_50k.json")), [" ", "  ", " \n", " \t ", "\u00a0 ", " \u2003", " \x1c"]
+    for space in spaces:
+        for text in (f"für{space}Straße,{space}x", f"{space}one two", f"one two{space}"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(encoder, text)
+
+
+def test_words_are_found_without_searching_plain_texts(monkeypatch):
+    encoder = TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    monkeypatch.setattr(tokens, "_WORD_START", None)
+    assert np.frombuffer(encoder.encode("one two,\nthree"), "<u4").tolist() == whole(encoder, "one two,\nthree")
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(3)
     for size in (0, 1, 127, 128, 129, 5000):
