@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from storewise.catalog import materialize
 from storewise.llm.tokens import forget_encoders
+from storewise.llm.workers import returning_memory
 from storewise.llm.words import mix
 
 ORDER = 5
@@ -169,6 +170,7 @@ def count_runs(examples: DataFrame) -> DataFrame:
         langs, texts = zip(*found, strict=True) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(found.values(), pa.int64())], ["lang", "run", "n"])
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
@@ -214,6 +216,7 @@ def _bits_of(text: Column | str, models: LanguageModels, docs: DataFrame) -> Col
     """:meth:`LanguageModels.text_bits` for a text column of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
+    @returning_memory
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         forget_encoders()
         for texts in batches:

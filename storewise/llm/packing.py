@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from storewise.catalog import materialize
 from storewise.llm.tokens import forget_encoders, text_encoder
+from storewise.llm.workers import returning_memory
 
 
 def fullest_combination(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -86,6 +87,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, w
     fields += [("ids_crc32", pa.int64()), ("part", pa.int64()), ("rank", pa.int64())]
     schema = pa.schema([*fields, *([("ids", pa.binary())] if with_ids else [])])
 
+    @returning_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = text_encoder(tokenizer), TaskContext.get().partitionId(), {}
         end = np.array([end_id], dtype="<u4").tobytes()

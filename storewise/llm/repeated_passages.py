@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from storewise.catalog import materialize
 from storewise.llm.words import blocks, hash_windows, hash_words
+from storewise.llm.workers import returning_memory
 
 _FOUND = "hash long, row long, place int"
 
@@ -52,6 +53,7 @@ def _batch(hashes: np.ndarray, rows: np.ndarray, firsts: np.ndarray, spots: np.n
 
 
 def _half_windows(length: int, half: int):
+    @returning_memory
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch["row"].to_numpy()
@@ -66,6 +68,7 @@ def _half_windows(length: int, half: int):
 
 
 def _whole_windows(length: int, half: int):
+    @returning_memory
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places = batch["row"].to_numpy(), batch["places"]
@@ -109,6 +112,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     near = texts.join(halves, "row").select("row", "text", "places")
     wholes = _repeated(near.mapInArrow(_whole_windows(min_words, half), _FOUND), "repeated-windows")
 
+    @returning_memory
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts_here, places in batches:
             rows = []
@@ -123,5 +127,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
                 rows.append((len(words), int((~keep).sum()), b" ".join(compress(words, keep.tolist())).decode()))
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    passages = F.pandas_udf(cut, "n_words long, n_removed long, kept string")("text", "places")
+    # Spark computes a deterministic function again for a filter on its result.
+    passages = F.pandas_udf(cut, "n_words long, n_removed long, kept string").asNondeterministic()("text", "places")
     return keyed.join(wholes, "row", "left").select("doc.*", passages.alias("passages"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from storewise.catalog import materialize
 from storewise.llm.components import connected_components
 from storewise.llm.words import blocks, hash_windows, hash_words, mix
+from storewise.llm.workers import returning_memory
 
 #: Counters of shingle frequency, whatever the size of the corpus; shingles that share one count together.
 COUNTERS = 1 << 20
@@ -51,6 +52,7 @@ def shingle_sets(texts: pa.Array, words_each: int) -> Iterator[np.ndarray]:
 def shingle_rarity(texts: DataFrame, words_each: int) -> np.ndarray:
     """A level of frequency for each counter, from all texts."""
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
@@ -90,6 +92,7 @@ def signatures(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Per document: size of its set, hashes of the set and of its prefix, the prefix and a bitmap."""
     levels = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs, words_each))
 
+    @returning_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -163,6 +166,7 @@ def _possible_pairs(percent: int, closest: bool):
 def verified(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """The pairs of documents whose sets are similar enough."""
 
+    @returning_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []

@@ -11,9 +11,10 @@ import re
 from array import array
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
+from storewise.llm.workers import return_memory
+
 #: Words kept with their ids; beyond it the store starts anew, so memory stays bounded.
 STORED_WORDS = 800_000
 #: Longer words are encoded without being stored.
@@ -128,7 +129,7 @@ def forget_encoders() -> None:
         text_encoder.cache_clear()
         # The stores of an encoder refer to each other, so only the collector frees them.
         gc.collect()
-        pa.default_memory_pool().release_unused()
+        return_memory()
 
 
 @functools.lru_cache(maxsize=2)

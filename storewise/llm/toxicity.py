@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from storewise.catalog import materialize
 from storewise.llm.tokens import forget_encoders
+from storewise.llm.workers import returning_memory
 
 #: Labelled examples per label that the index is fitted on.
 EXAMPLES = 3_000
@@ -185,6 +186,7 @@ class NearestExamples:
 def words_by_label(sample: DataFrame) -> pa.Table:
     """Every word of the sampled examples, with the number of texts of each label that have it."""
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
         for batch in batches:
@@ -211,6 +213,7 @@ def word_rarity(corpus: DataFrame, words: list[str]) -> np.ndarray:
     """Inverse document frequency of each word over all texts of ``corpus``."""
     vectors = corpus.sparkSession.sparkContext.broadcast(WordVectors(words, np.ones(len(words))))
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
         found, texts = np.zeros(len(words) + 1, dtype=np.int64), 0
@@ -259,6 +262,7 @@ def learn_toxicity(labels: DataFrame, corpus: DataFrame) -> NearestExamples | No
     vectors = WordVectors(words, telling_weights(counted, used) * word_rarity(corpus, words))
     shared = corpus.sparkSession.sparkContext.broadcast(vectors)
 
+    @returning_memory
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             counts = [shared.value.counts(text) for text in texts]
@@ -281,6 +285,7 @@ def toxicity_of(text: Column | str, index: NearestExamples | None, docs: DataFra
         return F.struct(F.lit(0.0).alias("score"), F.array().cast("array<long>").alias("evidence"))
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
+    @returning_memory
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         forget_encoders()
         for texts in batches:

@@ -155,6 +155,12 @@ def test_nearest_neighbours_find_the_true_ones(spark, vectors):
     assert nearest_neighbours(table.where("false"), table).count() == 0
 
 
+def test_passages_are_cut_once_for_a_filter_on_them(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    remove_repeated_passages(docs).where("passages.n_removed = 0 or passages.kept <> ''").select("doc_id", "passages.kept").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("words", [*range(0, 10), 17, 34, 35, 36, 40])
 def test_passages_of_short_tables(spark, words):
     # Two copies of a text of few words, alone in their table, whose columns have the names used within.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -11,6 +13,7 @@ import tiktoken
 
 from storewise.llm import packing, prefix_bpe, token_files, tokens
 from storewise.llm.tokens import TextEncoder, tokenizer_path
+from storewise.llm.workers import returning_memory
 
 # Made-up texts with the cases that split or merge unusually.
 TEXTS = ["", None, " ", "\n", "end.\nNext line\nlast", "one two  three\n\n four\t five ", "it's 'll 123abc", "é ñ 日本語 😀", "a" * 3000, "x" * 40 + " y" * 900, "<|endoftext|> a"]
@@ -40,6 +43,24 @@ def test_words_are_found_without_searching_plain_texts(monkeypatch):
     assert np.frombuffer(encoder.encode("one two,\nthree"), "<u4").tolist() == whole(encoder, "one two,\nthree")
 
 
+@pytest.mark.skipif(not sys.platform.startswith("linux"), reason="reads the memory of a process from Linux")
+def test_tasks_return_their_memory():
+    def held() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def task(batches):
+        # Every second block stays, so that the freed ones lie between others.
+        blocks = [bytearray(b"x" * 20_000) for _ in range(10_000)]
+        pinned.extend(blocks[::2])
+        most.append(held())
+        yield from batches
+
+    pinned, most = [], []
+    assert list(returning_memory(task)([1, 2])) == [1, 2]
+    assert most[0] - held() > 50_000_000
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(3)
     for size in (0, 1, 127, 128, 129, 5000):
