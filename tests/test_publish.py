@@ -116,6 +116,18 @@ def test_recommendations_are_complete(spark, odd_dir):
         assert all(a.score >= b.score for a, b in zip(mine, mine[1:], strict=False))
 
 
+def test_ranked_recommendations_are_not_shuffled(spark, capsys):
+    # Tastes made up for the test; no table of it is small enough to be broadcast unasked.
+    bought = [(f"c{c}", f"p{p}") for c in range(12) for p in range(12) if (c + p) % 3]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recommend.recommend_products(_orders(spark, bought), k=3).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    ranked = capsys.readouterr().out.split("Union")[1].split("FileScan")[0]
+    assert "Exchange hashpartitioning" not in ranked
+
+
 def test_prices_count_from_their_own_day(spark):
     at = datetime.datetime
     products = [("p", 10.0, at(2025, 7, 2, 23)), ("p", 5.0, at(2025, 7, 4, 1)), ("p", 50.0, at(2025, 7, 4)), ("p", float("nan"), at(2025, 7, 6))]
